@@ -2,9 +2,10 @@
 
 ``from_json`` in permissive mode does most of the work: unknown fields are ignored, a field
 of the wrong type becomes NULL while the other fields are kept, and text that is not a
-complete JSON object fills the corrupt-record field instead. Two gaps are closed here:
-whether the text was a JSON object at all, and prices quoted as ``"NaN"`` or ``"Infinity"``,
-which Spark would read as numbers although the wire carried text.
+complete JSON object fills the corrupt-record field instead. A field that fails to convert
+also fills it, so schemas that must tell malformed text apart read their fields as text.
+Numbers are then converted from that text, after checking that the wire did not quote them
+(Spark would read a quoted ``"NaN"`` as a number).
 """
 
 from __future__ import annotations
@@ -47,18 +48,20 @@ def object_field(parsed: Column, name: str) -> Column:
 
 
 def _quoted(text: Column, field: str) -> Column:
-    return text.rlike(rf'"{field}"\s*:\s*"')
+    # A key followed by an opening quote; inside a JSON string the quotes would be escaped.
+    return text.rlike(rf'(^|[{{,]\s*)"{field}"\s*:\s*"')
 
 
 def json_number(text: Column, parsed: Column, field: str) -> Column:
-    """A numeric field taken only when the wire holds a JSON number.
+    """A numeric field taken only when the wire holds a JSON number, read from a text field.
 
-    Quoted text gives NULL. Bare ``NaN`` and ``Infinity`` read as those doubles; quoted ones
-    are text and give NULL. The text is searched only for the rare non-finite values.
+    Quoted text gives NULL; bare ``NaN`` and ``Infinity`` read as those doubles. ``parsed``
+    must read ``field`` as text (a JSON number arrives as its own text).
     """
-    value = object_field(parsed, field)
-    non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(non_finite & _quoted(text, field), F.lit(None).cast("double")).otherwise(value)
+    value = parsed.getField(field)
+    # Non-finite numbers come back as the texts "NaN", "Infinity" and "-Infinity", quoted.
+    number = F.regexp_replace(value, r'^"(.*)"$', "$1").try_cast("double")
+    return F.when(value.isNotNull() & ~_quoted(text, field), number)
 
 
 def decimal_text_price(value: Column) -> Column:

@@ -27,7 +27,7 @@ def decode_moving(log: DataFrame, keep_sentinel: bool = False) -> DataFrame:
     a complete JSON object gives NULL timestamp, symbol and windows. Copies of an offset count once.
     """
     rec = F.col("_rec")
-    windows = J.object_field(rec, "windows")
+    windows = rec["windows"]
     if not keep_sentinel:
         windows = F.transform(
             windows,
@@ -44,8 +44,8 @@ def decode_moving(log: DataFrame, keep_sentinel: bool = False) -> DataFrame:
             "msg_offset",
             "log_time",
             "msg_key",
-            parse_iso_seconds(J.object_field(rec, "timestamp")).alias("timestamp"),
-            J.object_field(rec, "symbol").alias("symbol"),
+            parse_iso_seconds(rec["timestamp"]).alias("timestamp"),
+            rec["symbol"].alias("symbol"),
             windows.alias("windows"),
         )
         .dropDuplicates(["msg_offset"])
@@ -78,7 +78,7 @@ def decode_zscores(log: DataFrame) -> DataFrame:
     rec = F.col("_rec")
     return (
         J.with_parsed(log.select("msg_offset", "log_time", "msg_value"), "msg_value", ZSCORE_VALUE_SCHEMA, "_rec")
-        .where(J.object_field(rec, "zscores").isNotNull())
+        .where(rec["zscores"].isNotNull())
         .select(
             "msg_offset",
             "log_time",

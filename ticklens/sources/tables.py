@@ -42,11 +42,13 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-# Decoded record shapes carried in message values.
+# Decoded record shapes carried in message values. Tick fields are read as text, so that no
+# field can fail to convert and only malformed JSON sets the corrupt-record field; the price
+# is converted afterwards (see ``functions.json_fields.json_number``).
 TICK_VALUE_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType(), True),
-        T.StructField("price", T.DoubleType(), True),
+        T.StructField("price", T.StringType(), True),
         T.StructField("event_time", T.StringType(), True),
         T.StructField("timestamp", T.StringType(), True),
     ]
