@@ -27,17 +27,22 @@ def valid_price(price: Column) -> Column:
 
 
 def decode_tick_columns(log: DataFrame) -> DataFrame:
-    """Add ``is_json, symbol, price, event_time`` decoded from ``msg_value``; rows are not dropped."""
+    """Add ``is_json, symbol, price, event_time`` decoded from ``msg_value``; rows are not dropped.
+
+    The decoded fields pass through a one-element ``explode`` as well, so a later filter on
+    them (valid or rejected) reads the computed values instead of re-deriving them.
+    """
     tick = F.col("_tick")
     time_text = F.coalesce(J.object_field(tick, "event_time"), J.object_field(tick, "timestamp"))
-    return (
-        J.with_parsed(log, "msg_value", TICK_VALUE_SCHEMA, "_tick")
-        .withColumn("is_json", J.is_json_object(tick))
-        .withColumn("symbol", J.object_field(tick, "symbol"))
-        .withColumn("price", J.json_number(F.col("msg_value"), tick, "price"))
-        .withColumn("event_time", parse_iso(time_text))
-        .drop("_tick")
+    decoded = F.struct(
+        J.is_json_object(tick).alias("is_json"),
+        J.object_field(tick, "symbol").alias("symbol"),
+        J.json_number(F.col("msg_value"), tick, "price").alias("price"),
+        parse_iso(time_text).alias("event_time"),
     )
+    parsed = J.with_parsed(log, "msg_value", TICK_VALUE_SCHEMA, "_tick")
+    keep = [c for c in log.columns]
+    return parsed.select(*keep, F.explode_outer(F.array(decoded)).alias("_d")).select(*keep, "_d.*")
 
 
 def reject_reason() -> Column:
