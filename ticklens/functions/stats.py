@@ -70,3 +70,42 @@ def with_window_stats(df: DataFrame, panes: str, since_idx: Column, out: str) ->
         .withColumn(out, F.struct(n.alias("n"), avg.alias("avg_price"), std.alias("std_price")))
         .drop(tmp)
     )
+
+
+# Shifted sums are used only when their cancellation error stays below about 1e-12 relative.
+FAST_PATH_MARGIN = 1e-4
+
+
+def exact_std(panes: Column, since_idx: Column) -> Column:
+    """Sample deviation merged exactly from the pane summaries with idx >= ``since_idx``."""
+    inside = F.filter(panes, lambda p: p["idx"] >= since_idx)
+    n = F.aggregate(inside, F.lit(0).cast("long"), lambda acc, p: acc + p["n"])
+    s = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p["s"])
+    m2 = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p["m2"])
+    mean = F.try_divide(s, n)
+    between = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + F.pow(p["s"] - p["n"] * mean, 2) / p["n"])
+    return F.sqrt((m2 + between) / (n - 1))
+
+
+def frame_stats(n: Column, r1: Column, r2: Column, q: Column, mn: Column, mx: Column, shift: Column,
+                panes: Column, since_idx: Column) -> Column:
+    """Struct(n, avg_price, std_price) from frame sums of shifted pane moments.
+
+    ``r1 = sum(s_i - n_i K)`` and ``r2 = sum((s_i - n_i K)^2 / n_i)`` for a shift ``K`` fixed
+    per partition, ``q = sum(m2_i)``. Then ``M2 = q + r2 - r1^2 / n``; when that cancels badly
+    (tiny spread next to the distance from ``K``) the deviation is merged exactly from the
+    pane array instead. Equal prices give exactly 0, one tick NULL.
+    """
+    n = F.coalesce(n, F.lit(0).cast("long"))
+    mean = shift + F.try_divide(r1, n)
+    m2 = q + r2 - F.try_divide(r1 * r1, n)
+    fast_ok = m2 >= F.lit(FAST_PATH_MARGIN) * r2
+    constant = mn == mx
+    avg = F.when(n == 0, F.lit(None).cast("double")).when(constant, mn).otherwise(mean)
+    std = (
+        F.when(n <= 1, F.lit(None).cast("double"))
+        .when(constant, F.lit(0.0))
+        .when(fast_ok, F.sqrt(m2 / (n - 1)))
+        .otherwise(exact_std(panes, since_idx))
+    )
+    return F.struct(n.alias("n"), avg.alias("avg_price"), std.alias("std_price"))

@@ -12,9 +12,11 @@ Plan, chosen for scale:
    previous block copied in as context, so no window partition grows with history.
 3. Each pane emits the window ends that follow it up to the next pane (at most the longest
    output horizon), so the grid of ends is generated once, without a self-join.
-4. One range frame over the preceding hour of panes collects at most 360 pane summaries per
-   end; every horizon is merged from that array exactly (see ``functions.stats``). This
-   replaces six sliding aggregates and their five joins.
+4. Per horizon, built-in sliding frame sums of shifted pane moments give the mean and M2 in
+   generated code. Where those sums would cancel badly (a spread tiny next to the shift), the
+   deviation is merged exactly from an array of the last hour's pane summaries (at most 360)
+   instead (see ``functions.stats``). This replaces six sliding aggregates over ticks and
+   their five joins.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklens.functions.stats import pane_summary_aggs, with_window_stats
+from ticklens.functions.stats import frame_stats, pane_summary_aggs
 from ticklens.functions.times import grid_index, grid_time, iso_seconds
 from ticklens.settings import HORIZONS, SLIDE_SECONDS, UNDEFINED_SENTINEL, WARNING_PREFIX
 
@@ -93,17 +95,55 @@ def horizon_frames(
             F.when(F.col("offset") == 0, F.col("_summary")).alias("summary"),
         )
     )
-    frame = by_block.orderBy("idx").rangeBetween(-longest, -1)
-    framed = rows.withColumn("_panes", F.collect_list("summary").over(frame)).where(~F.col("context"))
+    # Shift K: one price per (symbol, block), so every frame sum within the block shares it.
+    rows = rows.withColumn("_k", F.min("summary.mn").over(by_block)).select(
+        "symbol",
+        "block",
+        "context",
+        "idx",
+        "summary",
+        "_k",
+        F.col("summary.n").alias("_n"),
+        (F.col("summary.s") - F.col("summary.n") * F.col("_k")).alias("_r1"),
+        (F.pow(F.col("summary.s") - F.col("summary.n") * F.col("_k"), 2) / F.col("summary.n")).alias("_r2"),
+        F.col("summary.m2").alias("_q"),
+        F.col("summary.mn").alias("_mn"),
+        F.col("summary.mx").alias("_mx"),
+    )
+    ordered = by_block.orderBy("idx")
+    frame = ordered.rangeBetween(-longest, -1)
+    framed = rows.withColumn("_panes", F.collect_list("summary").over(frame))
+    for label, seconds in horizons:
+        k = _panes_in(seconds, pane_seconds)
+        w = ordered.rangeBetween(-k, -1)
+        framed = framed.withColumn(
+            label,
+            F.struct(
+                F.sum("_n").over(w).alias("n"),
+                F.sum("_r1").over(w).alias("r1"),
+                F.sum("_r2").over(w).alias("r2"),
+                F.sum("_q").over(w).alias("q"),
+                F.min("_mn").over(w).alias("mn"),
+                F.max("_mx").over(w).alias("mx"),
+            ),
+        )
+    framed = framed.where(~F.col("context"))
     # Only ends with a pane within the emitting horizon are wanted; panes are collected in idx
     # order, so the last one tells, cheaply and before any statistics are merged.
     framed = framed.where(F.try_element_at(F.col("_panes"), F.lit(-1))["idx"] >= F.col("idx") - emit)
+    stats = []
     for label, seconds in horizons:
-        framed = with_window_stats(framed, "_panes", F.col("idx") - _panes_in(seconds, pane_seconds), label)
+        t = F.col(f"`{label}`")
+        stats.append(
+            frame_stats(
+                t["n"], t["r1"], t["r2"], t["q"], t["mn"], t["mx"], F.col("_k"),
+                F.col("_panes"), F.col("idx") - _panes_in(seconds, pane_seconds),
+            ).alias(label)
+        )
     return framed.select(
         "symbol",
         grid_time(F.col("idx"), pane_seconds).alias("window_end"),
-        *[label for label, _ in horizons],
+        *stats,
     )
 
 
