@@ -46,13 +46,26 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_over(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
-    yield con
-    con.close()
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def ducks():
+    cons = {}
+
+    def get(folder: str):
+        if folder not in cons:
+            cons[folder] = duck_over(folder)
+        return cons[folder]
+
+    yield get
+    for con in cons.values():
+        con.close()

@@ -63,8 +63,17 @@ def first_passage(
             "symbol",
             "t",
             "price",
-            F.array_min(F.transform(F.filter("_ahead", lambda s: s["mx"] > F.col("price")), lambda s: s["t"])).alias("hi_t"),
-            F.array_min(F.transform(F.filter("_ahead", lambda s: s["mn"] < F.col("price")), lambda s: s["t"])).alias("lo_t"),
+            # Stamps ahead are in time order, so the first one beyond the price is the answer.
+            F.array_position(F.transform("_ahead", lambda s: s["mx"] > F.col("price")), True).alias("hi_pos"),
+            F.array_position(F.transform("_ahead", lambda s: s["mn"] < F.col("price")), True).alias("lo_pos"),
+            "_ahead",
+        )
+        .select(
+            "symbol",
+            "t",
+            "price",
+            F.when(F.col("hi_pos") > 0, F.element_at("_ahead", F.col("hi_pos").cast("int"))["t"]).alias("hi_t"),
+            F.when(F.col("lo_pos") > 0, F.element_at("_ahead", F.col("lo_pos").cast("int"))["t"]).alias("lo_t"),
         )
     )
 
