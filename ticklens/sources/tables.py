@@ -96,13 +96,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer splits than the cluster has cores.
+
+    Parsing JSON is the costly step of every job; a log stored in a few large row groups would
+    otherwise be parsed by a few tasks. Inputs with many splits are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A message log stored as Parquet with the (msg_offset, log_time, msg_key, msg_value) layout."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(path))
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CAPTURE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(CAPTURE_SCHEMA).parquet(path))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
