@@ -1,8 +1,8 @@
 """Batch jobs: the named queries plus their sinks.
 
 Each job reads a folder of tables, computes with :mod:`ticklens.plans.queries` and writes its
-outputs. Writes replace what they rewrite (dynamic partition overwrite, or a whole output
-folder), so a rerun over the same input leaves the outputs unchanged.
+outputs to the folders it is given. Existing outputs are never removed or rewritten, so a
+rerun over the same input leaves them unchanged; a refresh writes to new folders.
 """
 
 from __future__ import annotations
@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from ticklens.operators import documents, moving, passage, quotes, records, ticks
 from ticklens.plans import queries as q
-from ticklens.sources.sinks import write_collections, write_log, write_tick_table
+from ticklens.sources.sinks import write_collections, write_log, write_rows, write_tick_table
 from ticklens.sources.tables import read_captures, read_documents, table_path
 
 
 def run_landing(spark: SparkSession, tables: str, tick_table: str, quarantine: str) -> None:
     """Valid ticks into a table partitioned by event hour; rejects with a reason into a quarantine."""
-    log = q._ticks_log(spark, tables)
+    log = q.tick_log(spark, tables)
     write_tick_table(ticks.valid_ticks(log), tick_table)
-    ticks.tick_rejects(log).write.mode("overwrite").parquet(quarantine)
+    write_rows(ticks.tick_rejects(log), quarantine)
 
 
 def run_capture_ingest(spark: SparkSession, tables: str, tick_log: str, quarantine: str) -> None:
     """Ticks from captures published to a tick log as keyless JSON; failures set aside."""
     caps = read_captures(spark, table_path(tables, "quote_captures"))
     good = quotes.normalize_quotes(caps)
-    write_log(quotes.encode_tick_messages(good), tick_log, mode="overwrite")
-    quotes.capture_rejects(caps).write.mode("overwrite").parquet(quarantine)
+    write_log(quotes.encode_tick_messages(good), tick_log)
+    write_rows(quotes.capture_rejects(caps), quarantine)
 
 
 def run_moving(spark: SparkSession, tables: str, moving_log: str, start=None, end=None) -> None:
@@ -39,12 +39,12 @@ def run_moving(spark: SparkSession, tables: str, moving_log: str, start=None, en
         recs = recs.where(F.to_timestamp("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
         recs = recs.where(F.to_timestamp("timestamp") < F.lit(end).cast("timestamp"))
-    write_log(records.encode_moving(recs), moving_log, mode="overwrite")
+    write_log(records.encode_moving(recs), moving_log)
 
 
 def run_zscore(spark: SparkSession, tables: str, zscore_log: str) -> None:
     """Z-score records, keyed by symbol, with NULL scores left out of the JSON."""
-    write_log(records.encode_zscores(q.zscore_job(spark, tables)), zscore_log, mode="overwrite")
+    write_log(records.encode_zscores(q.zscore_job(spark, tables)), zscore_log)
 
 
 def run_load(spark: SparkSession, tables: str, store: str) -> None:
@@ -61,8 +61,8 @@ def run_passage(spark: SparkSession, tables: str, higher_log: str, lower_log: st
     """First-passage records to the higher and lower logs, keyed by symbol."""
     rows = passage.first_passage(q.valid_ticks(spark, tables))
     higher, lower = passage.encode_passage(rows)
-    write_log(higher, higher_log, mode="overwrite")
-    write_log(lower, lower_log, mode="overwrite")
+    write_log(higher, higher_log)
+    write_log(lower, lower_log)
 
 
 def run_compaction(spark: SparkSession, tables: str, store: str) -> None:

@@ -18,7 +18,8 @@ from ticklens.settings import DEFAULT_LOCAL_ZONE, TICK_PRECISION_MS
 from ticklens.sources.tables import read_captures, read_documents, read_log, table_path
 
 
-def _ticks_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick log table of ``data_dir`` in a UTC session."""
     return read_log(use_utc(spark), table_path(data_dir, "tick_messages"))
 
 
@@ -35,7 +36,7 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticks.valid_ticks(_ticks_log(spark, data_dir))
+    return ticks.valid_ticks(tick_log(spark, data_dir))
 
 
 # --- tick log -----------------------------------------------------------------------------
@@ -43,12 +44,12 @@ def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick message decoded, NULL where the message cannot supply a field."""
-    return ticks.decode_ticks(_ticks_log(spark, data_dir))
+    return ticks.decode_ticks(tick_log(spark, data_dir))
 
 
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that are no valid tick, with the first reason."""
-    return ticks.tick_rejects(_ticks_log(spark, data_dir))
+    return ticks.tick_rejects(tick_log(spark, data_dir))
 
 
 def tick_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def zscore_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_compat(
-        ticks.compat_ticks(_ticks_log(spark, data_dir)), _records(spark, data_dir, keep_sentinel=True)
+        ticks.compat_ticks(tick_log(spark, data_dir)), _records(spark, data_dir, keep_sentinel=True)
     )
 
 
