@@ -16,14 +16,16 @@ def late_arrivals(
     ticks: DataFrame,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     block_seconds: int = DEFAULT_ORDER_BLOCK_SECONDS,
+    group_blocks: int = 3600,
 ) -> DataFrame:
     """Valid ticks that reached the log more than ``lateness_seconds`` behind the event-time frontier.
 
     The frontier of a tick is the greatest event time among valid ticks before it in log
     order (log_time, then msg_offset), across all symbols. It is a running maximum over the
-    whole log, computed without a global sort: the log is cut into blocks of log time, each
-    block takes its running maximum on its own, and the maxima of earlier blocks (one row per
-    block) are combined in a small prefix pass and joined back.
+    whole log, computed without a global sort, in three levels: each block of log time
+    (default one second) takes its running maximum on its own; each group of blocks (default
+    an hour) takes a prefix over its block maxima; one small pass over the group maxima (one
+    row per hour of log) takes the prefix across groups. Both prefixes are joined back.
     """
     block_us = block_seconds * MICROS_PER_SECOND
     lt = micros("log_time")
@@ -33,13 +35,20 @@ def late_arrivals(
     )
     in_block = Window.partitionBy("block").orderBy("log_time", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = t.withColumn("local_front", F.max("event_time").over(in_block))
-    block_max = t.groupBy("block").agg(F.max("event_time").alias("block_max"))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("block", F.max("block_max").over(before).alias("prior_front"))
+    group = (F.col("block") - F.pmod(F.col("block"), F.lit(group_blocks))) / F.lit(group_blocks)
+    block_max = t.groupBy("block").agg(F.max("event_time").alias("block_max")).withColumn("grp", group.cast("long"))
+    in_group = Window.partitionBy("grp").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_prior = block_max.select("block", "grp", F.max("block_max").over(in_group).alias("prior_in_group"))
+    group_max = block_max.groupBy("grp").agg(F.max("block_max").alias("group_max"))
+    before = Window.orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
+    group_prior = group_max.select("grp", F.max("group_max").over(before).alias("prior_groups"))
+    prior = block_prior.join(group_prior, "grp", "left").select(
+        "block", F.greatest("prior_in_group", "prior_groups").alias("prior_front")
+    )
     frontier = F.greatest(F.col("local_front"), F.col("prior_front"))
     lateness = (micros(frontier) - micros("event_time")) / F.lit(float(MICROS_PER_SECOND))
     return (
-        local.join(prefix, "block", "left")
+        local.join(prior, "block", "left")
         .withColumn("lateness_s", lateness)
         .where(F.col("lateness_s") > lateness_seconds)
         .select("msg_offset", "symbol", "event_time", "log_time", "lateness_s")
