@@ -33,11 +33,17 @@ from ticklens.settings import HORIZONS, SLIDE_SECONDS, UNDEFINED_SENTINEL, WARNI
 DEFAULT_BLOCK_PANES = 8640  # one day of 10 s panes per window partition
 
 
-def pane_summaries(ticks: DataFrame, pane_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """symbol, pane index and the pane summary (n, s, m2, mn, mx) of valid ticks."""
-    return ticks.groupBy("symbol", grid_index("event_time", pane_seconds).alias("pane")).agg(
-        *pane_summary_aggs(F.col("price"))
-    )
+def pane_summaries(ticks: DataFrame, pane_seconds: int = SLIDE_SECONDS, boundary_ticks: bool = False) -> DataFrame:
+    """symbol, pane index and the pane summary (n, s, m2, mn, mx) of valid ticks.
+
+    With ``boundary_ticks`` each pane also lists (msg_offset, price) of the ticks stamped
+    exactly at its start: the ticks scored against the record ending there.
+    """
+    aggs = pane_summary_aggs(F.col("price"))
+    if boundary_ticks:
+        at_start = F.pmod(F.unix_micros("event_time"), F.lit(pane_seconds * 1_000_000)) == 0
+        aggs.append(F.collect_list(F.when(at_start, F.struct("msg_offset", "price"))).alias("boundary_ticks"))
+    return ticks.groupBy("symbol", grid_index("event_time", pane_seconds).alias("pane")).agg(*aggs)
 
 
 def _panes_in(horizon_seconds: int, pane_seconds: int) -> int:
@@ -52,6 +58,7 @@ def horizon_frames(
     emit_seconds: int | None = None,
     pane_seconds: int = SLIDE_SECONDS,
     block_panes: int = DEFAULT_BLOCK_PANES,
+    with_boundary_ticks: bool = False,
 ) -> DataFrame:
     """One row per (symbol, window end) that may hold a tick, with a stats struct per horizon.
 
@@ -65,7 +72,9 @@ def horizon_frames(
     if block_panes <= longest:
         raise ValueError("a block must be longer than the longest horizon")
 
-    panes = pane_summaries(ticks, pane_seconds)
+    panes = pane_summaries(ticks, pane_seconds, boundary_ticks=with_boundary_ticks)
+    if not with_boundary_ticks:
+        panes = panes.withColumn("boundary_ticks", F.lit(None).cast("array<struct<msg_offset:bigint,price:double>>"))
     block = F.floor(F.col("pane") / F.lit(block_panes)).cast("long")
     # The last hour of each block is also sent to the next block to feed its first frames.
     in_tail = F.pmod(F.col("pane"), F.lit(block_panes)) >= block_panes - longest
@@ -75,12 +84,13 @@ def horizon_frames(
     last_end = F.least(F.col("pane") + emit, F.coalesce(next_pane - 1, F.col("pane") + emit))
     summary = F.struct(F.col("pane").alias("idx"), *[F.col(c) for c in ("n", "s", "m2", "mn", "mx")])
     rows = (
-        panes.select("symbol", "pane", summary.alias("_summary"), F.explode(blocks).alias("block"))
+        panes.select("symbol", "pane", summary.alias("_summary"), "boundary_ticks", F.explode(blocks).alias("block"))
         .withColumn("next_pane", F.lead("pane").over(by_block.orderBy("pane")))
         .select(
             "symbol",
             "block",
             "_summary",
+            "boundary_ticks",
             F.posexplode(F.sequence(F.col("pane"), last_end)).alias("offset", "idx"),
         )
         # Rows outside the block's own range only feed frames (carried panes) or belong to
@@ -93,6 +103,7 @@ def horizon_frames(
             "context",
             "idx",
             F.when(F.col("offset") == 0, F.col("_summary")).alias("summary"),
+            F.when(F.col("offset") == 0, F.col("boundary_ticks")).alias("ticks_at_end"),
         )
     )
     # Shift K: one price per (symbol, block), so every frame sum within the block shares it.
@@ -102,6 +113,7 @@ def horizon_frames(
         "context",
         "idx",
         "summary",
+        "ticks_at_end",
         "_k",
         F.col("summary.n").alias("_n"),
         (F.col("summary.s") - F.col("summary.n") * F.col("_k")).alias("_r1"),
@@ -140,10 +152,12 @@ def horizon_frames(
                 F.col("_panes"), F.col("idx") - _panes_in(seconds, pane_seconds),
             ).alias(label)
         )
+    extra = ["ticks_at_end"] if with_boundary_ticks else []
     return framed.select(
         "symbol",
         grid_time(F.col("idx"), pane_seconds).alias("window_end"),
         *stats,
+        *extra,
     )
 
 
@@ -183,10 +197,16 @@ def moving_stats_all_horizons(ticks: DataFrame, horizons: Sequence[tuple[str, in
     return _long_form(frames, horizons).where(F.col("n") > 0)
 
 
-def aligned_frames(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:
-    """Frames only at ends whose shortest horizon holds a tick (then every longer one does)."""
+def aligned_frames(
+    ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS, with_boundary_ticks: bool = False
+) -> DataFrame:
+    """Frames only at ends whose shortest horizon holds a tick (then every longer one does).
+
+    With ``with_boundary_ticks`` each frame also carries ``ticks_at_end``: (msg_offset, price)
+    of the ticks stamped exactly at its end, NULL when no tick falls in the pane there.
+    """
     _, shortest = min(horizons, key=lambda h: h[1])
-    return horizon_frames(ticks, horizons=horizons, emit_seconds=shortest)
+    return horizon_frames(ticks, horizons=horizons, emit_seconds=shortest, with_boundary_ticks=with_boundary_ticks)
 
 
 def moving_stats_aligned(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:

@@ -205,8 +205,7 @@ def zscore_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the tick log alone: recompute statistics, score boundary ticks, one document per horizon."""
-    valid = valid_ticks(spark, data_dir)
-    return scoring.documents_from_frames(valid, moving.aligned_frames(valid))
+    return scoring.documents_from_ticks(valid_ticks(spark, data_dir))
 
 
 # --- first passage ------------------------------------------------------------------------
