@@ -73,8 +73,7 @@ def horizon_frames(
         raise ValueError("a block must be longer than the longest horizon")
 
     panes = pane_summaries(ticks, pane_seconds, boundary_ticks=with_boundary_ticks)
-    if not with_boundary_ticks:
-        panes = panes.withColumn("boundary_ticks", F.lit(None).cast("array<struct<msg_offset:bigint,price:double>>"))
+    carry = ["boundary_ticks"] if with_boundary_ticks else []
     block = F.floor(F.col("pane") / F.lit(block_panes)).cast("long")
     # The last hour of each block is also sent to the next block to feed its first frames.
     in_tail = F.pmod(F.col("pane"), F.lit(block_panes)) >= block_panes - longest
@@ -84,13 +83,13 @@ def horizon_frames(
     last_end = F.least(F.col("pane") + emit, F.coalesce(next_pane - 1, F.col("pane") + emit))
     summary = F.struct(F.col("pane").alias("idx"), *[F.col(c) for c in ("n", "s", "m2", "mn", "mx")])
     rows = (
-        panes.select("symbol", "pane", summary.alias("_summary"), "boundary_ticks", F.explode(blocks).alias("block"))
+        panes.select("symbol", "pane", summary.alias("_summary"), *carry, F.explode(blocks).alias("block"))
         .withColumn("next_pane", F.lead("pane").over(by_block.orderBy("pane")))
         .select(
             "symbol",
             "block",
             "_summary",
-            "boundary_ticks",
+            *carry,
             F.posexplode(F.sequence(F.col("pane"), last_end)).alias("offset", "idx"),
         )
         # Rows outside the block's own range only feed frames (carried panes) or belong to
@@ -103,7 +102,7 @@ def horizon_frames(
             "context",
             "idx",
             F.when(F.col("offset") == 0, F.col("_summary")).alias("summary"),
-            F.when(F.col("offset") == 0, F.col("boundary_ticks")).alias("ticks_at_end"),
+            *[F.when(F.col("offset") == 0, F.col(c)).alias("ticks_at_end") for c in carry],
         )
     )
     # Shift K: one price per (symbol, block), so every frame sum within the block shares it.
@@ -113,7 +112,7 @@ def horizon_frames(
         "context",
         "idx",
         "summary",
-        "ticks_at_end",
+        *(["ticks_at_end"] if with_boundary_ticks else []),
         "_k",
         F.col("summary.n").alias("_n"),
         (F.col("summary.s") - F.col("summary.n") * F.col("_k")).alias("_r1"),

@@ -6,14 +6,14 @@ time in ``(t, t + 20 s]`` of a tick of ``s`` priced above ``p``; 20.0 when there
 
 Plan, chosen for scale:
 
-1. Ticks are shuffled once on (symbol, time, price) and reduced to *levels* (distinct
-   symbol, time, price), and levels to *stamps* (symbol, time, max and min price), so many
-   ticks of a hot symbol at one instant cost one row each.
+1. Ticks are reduced to *levels* (distinct symbol, time, price), and levels to *stamps*
+   (symbol, time, max and min price), both pre-aggregated map-side, so many ticks of a hot
+   symbol at one instant cost one row each.
 2. Levels and stamps are partitioned by symbol and a time bucket (default 5 minutes); stamps
    in the first 20 s of a bucket are copied into the previous bucket as look-ahead. A range
    frame over the next 20 s collects the stamps ahead of each level, and array functions
    pick the first stamp beyond the level's price. No pairs are emitted.
-3. Ticks are joined back to their level on (symbol, time, price), reusing the first shuffle.
+3. Ticks are joined back to their level on (symbol, time, price).
 """
 
 from __future__ import annotations
@@ -38,11 +38,7 @@ def first_passage(
     horizon_us = horizon_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
 
-    # One shuffle of the ticks on (symbol, time, price) serves both the level aggregate and the
-    # final join back, so the ticks are read and decoded once.
-    base = ticks.select(
-        "msg_offset", "symbol", "price", "event_time", micros("event_time").alias("t")
-    ).repartition("symbol", "t", "price")
+    base = ticks.select("msg_offset", "symbol", "price", "event_time", micros("event_time").alias("t"))
     bucket = ((F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))) / F.lit(bucket_us)).cast("long")
 
     distinct_levels = base.groupBy("symbol", "t", "price").agg(F.count(F.lit(1)).alias("ticks")).drop("ticks")
