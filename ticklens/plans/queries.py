@@ -9,7 +9,6 @@ Each function takes a SparkSession and the folder holding the Parquet tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticklens.functions.times import iso_millis, local_text, next_boundary, iso_seconds
 from ticklens.operators import documents, monitoring, moving, passage, quotes, records, scoring, ticks
