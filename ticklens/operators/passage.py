@@ -46,15 +46,17 @@ def first_passage(
         "symbol", "t", bucket.alias("bucket"), "price", F.lit(None).cast("struct<t:bigint,mx:double,mn:double>").alias("stamp")
     )
     stamps = distinct_levels.groupBy("symbol", "t").agg(F.max("price").alias("mx"), F.min("price").alias("mn"))
+    # A stamp within the look-ahead of the previous bucket's last ticks is needed there too;
+    # it is emitted into both buckets by one explode rather than a second pass.
+    own = F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))
+    own_bucket = (own / F.lit(bucket_us)).cast("long")
+    in_head = F.pmod(F.col("t"), F.lit(bucket_us)) <= horizon_us
     stamp_rows = stamps.select(
-        "symbol", "t", bucket.alias("bucket"), F.lit(None).cast("double").alias("price"),
+        "symbol", "t", F.lit(None).cast("double").alias("price"),
         F.struct("t", "mx", "mn").alias("stamp"),
-    )
-    # A stamp within the look-ahead of the previous bucket's last ticks is needed there too.
-    carried = stamp_rows.where(F.pmod(F.col("t"), F.lit(bucket_us)) <= horizon_us).withColumn(
-        "bucket", F.col("bucket") - 1
-    )
-    rows = levels.unionByName(stamp_rows).unionByName(carried)
+        F.explode(F.when(in_head, F.array(own_bucket, own_bucket - 1)).otherwise(F.array(own_bucket))).alias("bucket"),
+    ).select("symbol", "t", "bucket", "price", "stamp")
+    rows = levels.unionByName(stamp_rows)
 
     ahead = Window.partitionBy("symbol", "bucket").orderBy("t").rangeBetween(1, horizon_us)
     found = (
