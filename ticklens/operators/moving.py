@@ -213,7 +213,8 @@ def moving_stats_aligned(ticks: DataFrame, horizons: Sequence[tuple[str, int]] =
     return _long_form(aligned_frames(ticks, horizons), horizons)
 
 
-def _wire_entry(label: str) -> Column:
+def wire_entry(label: str) -> Column:
+    """One published horizon entry: -1.0 and a warning where a statistic is undefined."""
     stats = F.col(f"`{label}`")
     missing = stats["avg_price"].isNull() | stats["std_price"].isNull()
     return F.struct(
@@ -233,7 +234,7 @@ def moving_records(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZ
     return frames.select(
         "symbol",
         iso_seconds("window_end").alias("timestamp"),
-        F.array(*[_wire_entry(label) for label, _ in horizons]).alias("windows"),
+        F.array(*[wire_entry(label) for label, _ in horizons]).alias("windows"),
     )
 
 
