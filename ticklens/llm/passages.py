@@ -7,7 +7,7 @@ stretches with the same least hash. Three cases remain:
 
 - no other stretch has this hash: nothing in it is repeated;
 - an equal stretch exists: all of it is repeated;
-- stretches with the same hash differ: their suffixes are sorted.
+- stretches with the same hash differ, or one may repeat itself: their suffixes are sorted.
 
 The sort is a merge sort that compares two suffixes by their prefix hashes: a binary search finds
 how far they agree, and the next byte decides. It starts at the shared gram and moves left one byte
@@ -45,12 +45,26 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(out[:n], out[size - reach : size - reach + n])
 
 
+def periodic_places(grams: np.ndarray) -> np.ndarray:
+    """Places that may lie in a window which starts again less than a stretch further on.
+
+    Such text has a short period and covers a multiple of GRAM, whose gram then comes again.
+    """
+    some = grams[::GRAM]
+    again = np.zeros(len(some), bool)
+    for shift in range(1, LENGTH - GRAM + 1):
+        other = grams[shift::GRAM]
+        again[: len(other)] |= some[: len(other)] == other[: len(some)]
+    return np.flatnonzero(again) * GRAM
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first window, windows, least gram hash, content hash) of all stretches."""
+    """(text, first window, windows, least gram hash, content hash, may repeat itself) of all stretches."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     hashes = PrefixHashes(data)
-    least = window_minima(hashes.windows(GRAM), LENGTH - GRAM + 1)
+    grams = hashes.windows(GRAM)
+    least = window_minima(grams, LENGTH - GRAM + 1)
     starts = np.ones(len(least), bool)
     starts[1:] = least[1:] != least[:-1]
     # Windows that would run into the next text end a stretch and belong to none.
@@ -65,51 +79,63 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(least))
     first, last = first[inside[first]], last[inside[first]]
     text = np.searchsorted(offsets, first, "right") - 1
-    return text, first - offsets[text], last - first, least[first], hashes.spans(first, last + LENGTH - 1)
+    periodic = periodic_places(grams)
+    again = np.searchsorted(periodic, first) < np.searchsorted(periodic, last + LENGTH - 1)
+    return text, first - offsets[text], last - first, least[first], hashes.spans(first, last + LENGTH - 1), again
 
 
 def _stretch_rows(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, first, windows, gram, content = stretches(*utf8(part.column("text")))
+                text, first, windows, gram, content, again = stretches(*utf8(part.column("text")))
                 key = part.column("key").to_numpy()[text]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)), pa.array(content.view(np.int64))], names=["key", "first", "windows", "gram", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(again)], names=["key", "first", "windows", "gram", "content", "again"])
 
-    return texts.mapInArrow(run, "key long, first int, windows int, gram long, content long")
+    return texts.mapInArrow(run, "key long, first int, windows int, gram long, content long, again boolean")
 
 
 class Suffixes:
-    """Suffixes of byte strings laid end to end, compared through prefix hashes."""
+    """One suffix of each of some byte strings, compared through prefix hashes.
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray):
-        self.data, self.ends, self.hashes = data, ends, PrefixHashes(data)
+    ``at`` and ``ends`` bound the suffixes in ``data``; each has at least eight bytes.
+    """
 
-    def less(self, a: np.ndarray, b: np.ndarray, at: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether string a's suffix sorts before b's; ``ties`` is the answer for equal ones."""
-        x, y = at[a], at[b]
-        most = np.minimum(self.ends[a] - x, self.ends[b] - y)
-        low, high = np.zeros(len(a), np.int64), most.copy()
+    def __init__(self, data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, ends: np.ndarray):
+        self.data, self.sums, self.at, self.size = data, hashes.sums, at, ends - at
+        self.scale, self.base = hashes.powers[at], hashes.sums[at]
+        self.head = np.zeros(len(at), np.uint64)
+        for k in range(8):
+            self.head = self.head << np.uint64(8) | data[at + k].astype(np.uint64)
+
+    def less(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """Whether suffix a sorts before b; ``ties`` is the answer for equal ones."""
+        out = self.head[a] < self.head[b]
+        close = np.flatnonzero(self.head[a] == self.head[b])
+        a, b, ties = a[close], b[close], ties[close]
+        x, y = self.at[a], self.at[b]
+        low, high = np.full(len(a), 8), np.minimum(self.size[a], self.size[b])
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = self.hashes.spans(x, x + middle) == self.hashes.spans(y, y + middle)
+            same = (self.sums[x + middle] - self.base[a]) * self.scale[a] == (self.sums[y + middle] - self.base[b]) * self.scale[b]
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        shorter, longer = self.ends[a] - x == low, self.ends[b] - y == low
+        shorter, longer = self.size[a] == low, self.size[b] == low
         last = len(self.data) - 1
         before = self.data[np.minimum(x + low, last)] < self.data[np.minimum(y + low, last)]
-        return np.where(shorter & longer, ties, np.where(shorter | longer, shorter, before))
+        out[close] = np.where(shorter & longer, ties, np.where(shorter | longer, shorter, before))
+        return out
 
-    def order(self, at: np.ndarray) -> np.ndarray:
-        """Merge sort of one suffix of each string; all merges of a round run side by side."""
-        order, n, size = np.arange(len(at)), len(at), 1
-        place = np.arange(n)
+    def order(self) -> np.ndarray:
+        """Merge sort of the suffixes; all merges of a round run side by side."""
+        n, size = len(self.at), 1
+        order, place = np.arange(n), np.arange(n)
         while size < n:
             run = place // size
             other = np.minimum((run ^ 1) * size, n)
             low, high = other.copy(), np.minimum(other + size, n)
             while (open_ := np.flatnonzero(low < high)).size:
                 middle = (low[open_] + high[open_]) // 2
-                first = self.less(order[middle], order[open_], at, run[open_] % 2 == 1)
+                first = self.less(order[middle], order[open_], run[open_] % 2 == 1)
                 low[open_] = np.where(first, middle + 1, low[open_])
                 high[open_] = np.where(first, high[open_], middle)
             merged = np.empty(n, np.int64)
@@ -119,17 +145,19 @@ class Suffixes:
 
 
 def repeated_windows(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """For each place in ``data`` whether a window that starts there also starts in another string.
+    """For each place in ``data`` whether a window that starts there also starts at another place.
 
-    ``anchors`` are the places of the gram that neighbours share; windows start at most LENGTH - GRAM before.
+    ``anchors`` are all places of the grams that neighbours share, with the bounds of the strings around them;
+    windows start at most LENGTH - GRAM before.
     """
-    suffixes = Suffixes(data, ends)
-    order = suffixes.order(anchors)
+    hashes = PrefixHashes(data)
+    order = Suffixes(data, hashes, anchors, ends).order()
     words = np.zeros(len(data), np.uint64)
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     for k in range(8):
         words |= padded[k : k + len(data)] << np.uint64(8 * k)
     found = np.zeros(len(data), bool)
+    partner = np.full(len(anchors), -1)
     for back in range(LENGTH - GRAM + 1):
         at = anchors[order] - back
         order, at = order[at >= begins[order]], at[at >= begins[order]]
@@ -138,11 +166,18 @@ def repeated_windows(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, anc
         if back:  # one more byte in front: a stable sort by it keeps the order of the rest
             again = np.argsort(data[at], kind="stable")
             order, at = order[again], at[again]
-        full = at[at + LENGTH <= ends[order]]
-        windows = suffixes.hashes.spans(full, full + LENGTH)
+        whole = at + LENGTH <= ends[order]
+        full, owner = at[whole], order[whole]
+        windows = (hashes.sums[full + LENGTH] - hashes.sums[full]) * hashes.powers[full]
         equal = np.flatnonzero(windows[1:] == windows[:-1])
-        for k in range(0, LENGTH, 8):  # the bytes themselves, against collisions
-            equal = equal[words[full[equal] + k] == words[full[equal + 1] + k]]
+        # The bytes themselves, against collisions: all of them for new neighbours, the first for old ones.
+        old = partner[owner[equal]] == owner[equal + 1]
+        new = equal[~old]
+        for k in range(0, LENGTH, 8):
+            new = new[words[full[new] + k] == words[full[new + 1] + k]]
+        equal = np.concatenate([equal[old][words[full[equal[old]]] == words[full[equal[old] + 1]]], new])
+        partner[:] = -1
+        partner[owner[equal]] = owner[equal + 1]
         found[full[equal]] = found[full[equal + 1]] = True
     return found
 
@@ -157,11 +192,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     hashes = PrefixHashes(data).windows(GRAM).view(np.int64)
     at = np.flatnonzero(hashes == grams[np.searchsorted(ends, np.arange(len(hashes)), "right")])
     owner = np.searchsorted(ends, at, "right")
-    # The last such gram lies in every window of the stretch or repeats one that does.
-    anchors = np.full(len(parts), -1)
     inside = at + GRAM <= ends[owner]
-    np.maximum.at(anchors, owner[inside], at[inside])
-    found = repeated_windows(data, begins, ends, anchors)
+    at, owner = at[inside], owner[inside]
+    found = repeated_windows(data, begins[owner], ends[owner], at)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))).reshape(-1, 2)
     owner = np.searchsorted(ends, edges[:, 0], "right")
     return pa.table({"gram": pa.array(grams[owner]), "content": pa.array(contents[owner]), "from": pa.array(edges[:, 0] - begins[owner], pa.int32()), "many": pa.array(edges[:, 1] - edges[:, 0], pa.int32())})
@@ -172,7 +205,8 @@ def _cut_out(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(w["gram"], w["content"], t.encode()[w["first"] : w["first"] + w["windows"] + LENGTH - 1]) for t, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True) for w in wanted]
+            texts = [t.encode() for t in batch.column("text").to_pylist()]
+            rows = [(w["gram"], w["content"], t[w["first"] : w["first"] + w["windows"] + LENGTH - 1]) for t, wanted in zip(texts, batch.column("wanted").to_pylist(), strict=True) for w in wanted]
             grams, contents, parts = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(grams, LONG), pa.array(contents, LONG), pa.array([*map(len, parts)], LONG), pa.array(parts, pa.binary())], names=["gram", "content", "size", "bytes"])
 
@@ -182,9 +216,9 @@ def _cut_out(texts: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame) -> DataFrame:
     """(key, spans): the runs [start, end) of repeated bytes of every distinct text that has any; they may overlap."""
     rows = _stretch_rows(texts)
-    grams = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    grams = stored(grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ")), "grams")
-    met = stored(rows.join(grams, "gram"), "stretches")
+    grams = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"), F.max("again").alias("again"))
+    grams = stored(grams.where("n > 1 or again").select("gram", F.expr("a != b or again").alias("differ")), "grams")
+    met = stored(rows.drop("again").join(grams, "gram"), "stretches")
     contents = stored(met.groupBy("gram", "content", "differ").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first", "windows")).alias("at")), "contents")
     wanted = contents.where("differ").select("at.key", F.struct("gram", "content", "at.first", "at.windows").alias("w"))
     wanted = stored(wanted.groupBy("key").agg(F.collect_list("w").alias("wanted")), "wanted")
@@ -209,6 +243,7 @@ def remove_repeats(documents: DataFrame, text_col: str = "text") -> DataFrame:
     key = F.xxhash64(F.coalesce(text_col, F.lit("")))
     texts = documents.select(key.alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     spans = stored(_repeated_spans(texts), "spans").withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    names = frame.columns
     marked = join_small(frame.withColumn("_key", key), spans, "_key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +259,6 @@ def remove_repeats(documents: DataFrame, text_col: str = "text") -> DataFrame:
                 rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum())))
             kept, *counts = zip(*rows, strict=True) if rows else ((), (), (), ())
             columns = {"kept": pa.array(kept, pa.binary())} | {n: pa.array(c, LONG) for n, c in zip(("n_bytes", "n_removed", "n_spans"), counts, strict=True)}
-            yield with_columns(batch.select(frame.columns), columns)
+            yield with_columns(batch.select(names), columns)
 
-    return marked.select(*frame.columns, "_spans").mapInArrow(run, added(frame.schema, more))
+    return marked.select(*names, "_spans").mapInArrow(run, added(frame.schema, more))

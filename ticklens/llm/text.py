@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15 | 1
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ class PrefixHashes:
     """Polynomial hashes of any span of ``data`` in constant time, modulo 2**64."""
 
     def __init__(self, data: np.ndarray):
-        self.powers, inverse = _powers(max(22, int(len(data)).bit_length()))
+        self.powers, inverse = _powers(max(20, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, U64)
         np.cumsum((data + U64(1)) * inverse[: len(data)], out=self.sums[1:])
 
