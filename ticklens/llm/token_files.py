@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ HEADER = "<4s4q"
 #: The dictionary learns from at most this many documents of at most this many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 6000, 64 << 10
 #: Distinct words that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 #: How the tokenizer must normalise and split texts so that words can be encoded on their own.
 WORDWISE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
@@ -64,17 +65,24 @@ class WordEncoder:
         self.parts: dict[str, bytes] = {}
 
     def _encoded(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
         """Add the ids of new words. Latin ones are cut first, since their pieces recur."""
-        texts = [w.decode() for w in words]
-        cut = {w: self.pieces.findall(t.lower()) for w, t in zip(words, texts, strict=True) if t.isascii() or max(t) < "ƀ"}
-        fresh = sorted({p for pieces in cut.values() for p in pieces} - self.parts.keys())
-        self.parts.update(zip(fresh, self._encoded(self.plain, fresh), strict=True))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, pieces))) for w, pieces in cut.items())
-        others = [(w, t) for w, t in zip(words, texts, strict=True) if w not in cut]
-        self.words.update(zip([w for w, _ in others], self._encoded(self.whole, [t for _, t in others]), strict=True))
+        cut, others = {}, []
+        for word in words:
+            text = word.decode()
+            if text.isascii() or max(text) < "ƀ":
+                text = text.lower()
+                cut[word] = (text,) if text.isalpha() else self.pieces.findall(text)
+            else:
+                others.append(word)
+        fresh = list(set().union(*cut.values()) - self.parts.keys())
+        parts = self.parts
+        parts.update(zip(fresh, self._encoded(self.plain, fresh), strict=True))
+        for word, pieces in cut.items():
+            self.words[word] = parts[pieces[0]] if len(pieces) == 1 else b"".join(map(parts.__getitem__, pieces))
+        self.words.update(zip(others, self._encoded(self.whole, [w.decode() for w in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text as unsigned 32-bit little-endian integers."""
