@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,8 +28,8 @@ from ticklens.llm.text import added, slices, with_columns
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 AWKWARD = regex.compile(rf" [{_SPACE}]")
-#: Pieces that a task remembers.
-REMEMBERED = 300_000
+#: Words that a worker remembers at least.
+REMEMBERED = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,6 +39,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """What ``make`` gave for each key: of the latest REMEMBERED keys at least, of twice as many at most."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make, self.before = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= REMEMBERED:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Encoder:
     """A byte-level vocabulary with its merges, from the text of a tokenizer's JSON file."""
 
@@ -60,9 +77,9 @@ class Encoder:
             self.automaton.add_word(token.decode("latin-1"), (len(token), i))
         self.automaton.make_automaton()
         self.between = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, bytes] = {}
+        self.pieces = Remembered(lambda piece: array("i", self.piece(piece)).tobytes())
+        self.words = Remembered(lambda word: self._run(" " + word))  # with the space before them
         self.pairs: dict[int, bool] = {}
-        self.before: dict[str, bytes] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``left`` and ``right`` stay apart while their own merges are made.
@@ -110,18 +127,11 @@ class Encoder:
             at = begin[at]
         return out[::-1]
 
-    def _ids(self, run: str) -> bytes:
+    def _run(self, text: str) -> bytes:
         """Ids of a run of pieces that starts at a piece boundary and ends before one."""
-        ids = self.known.get(run)
-        if ids is None:
-            ids = self.before.get(run)
-            if ids is None:
-                found = PIECE.findall(run) if run[:1] != " " or not run[1:].isalpha() else [run]
-                ids = array("i", self.piece(run)).tobytes() if len(found) == 1 else b"".join(map(self._ids, found))
-            if len(self.known) >= REMEMBERED:
-                self.before, self.known = self.known, {}
-            self.known[run] = ids
-        return ids
+        if text[:1] == " " and text[1:].isalpha():
+            return array("i", self.piece(text)).tobytes()
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers."""
@@ -131,11 +141,11 @@ class Encoder:
             if part in self.special:
                 out.append(np.int32(self.special[part]).tobytes())
             elif AWKWARD.search(part):  # pieces of several spaces
-                out += map(self._ids, PIECE.findall(part))
+                out += map(self.pieces.__getitem__, PIECE.findall(part))
             elif part:
                 first, *rest = part.split(" ")
-                out.append(self._ids(first) if first else b"")
-                out += [self._ids(" " + word) for word in rest]
+                out.append(self._run(first))
+                out += map(self.words.__getitem__, rest)
         return b"".join(out)
 
 
