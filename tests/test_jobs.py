@@ -8,6 +8,7 @@ import os
 
 from ticklens.plans import jobs, queries
 from ticklens.settings import COLLECTION_PREFIX, HORIZON_LABELS
+from ticklens.sources.sinks import write_log
 
 
 def _snapshot(spark, path):
@@ -18,7 +19,7 @@ def test_landing_is_partitioned_and_idempotent(spark, small_dir, tmp_path):
     table, quarantine = str(tmp_path / "ticks"), str(tmp_path / "quarantine")
     jobs.run_landing(spark, small_dir, table, quarantine)
     first = _snapshot(spark, table)
-    assert any(name.startswith("event_hour=") for name in os.listdir(table))
+    assert any(name.startswith("event_hour=") for name in os.listdir(os.path.join(table, "batch=all")))
     jobs.run_landing(spark, small_dir, table, quarantine)
     assert _snapshot(spark, table) == first
     landed = spark.read.parquet(table).count()
@@ -30,7 +31,7 @@ def test_landing_is_partitioned_and_idempotent(spark, small_dir, tmp_path):
 def test_load_writes_one_collection_per_horizon(spark, small_dir, tmp_path):
     store = str(tmp_path / "store")
     jobs.run_load(spark, small_dir, store)
-    names = {n.split("=", 1)[1] for n in os.listdir(store) if n.startswith("collection=")}
+    names = {n.split("=", 1)[1] for n in os.listdir(os.path.join(store, "batch=all")) if n.startswith("collection=")}
     assert names <= {COLLECTION_PREFIX + label for label in HORIZON_LABELS}
     assert spark.read.parquet(store).count() == queries.zscore_load_job(spark, small_dir).count()
 
@@ -59,3 +60,20 @@ def test_passage_logs(spark, small_dir, tmp_path):
     jobs.run_passage(spark, small_dir, hi, lo)
     n = queries.tick_log_landing(spark, small_dir).count()
     assert spark.read.parquet(hi).count() == n == spark.read.parquet(lo).count()
+
+
+def test_a_later_batch_adds_rows_and_a_rerun_changes_nothing(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = lambda *values: spark.createDataFrame([("A", v) for v in values], "msg_key string, msg_value string")
+    stored = lambda: sorted(r.msg_value for r in spark.read.parquet(log).collect())
+    write_log(rows("1", "2"), log, "08:00 to 09:00")
+    write_log(rows("3"), log, "09:00 to 10:00")
+    write_log(rows("1", "2"), log, "08:00 to 09:00")
+    assert stored() == ["1", "2", "3"]
+
+
+def test_a_failed_batch_is_written_again(spark, tmp_path):
+    log = tmp_path / "log"
+    (log / "batch=all").mkdir(parents=True)  # what a run leaves that fails before its commit
+    write_log(spark.createDataFrame([("A", "1")], "msg_key string, msg_value string"), str(log), "all")
+    assert spark.read.parquet(str(log)).count() == 1

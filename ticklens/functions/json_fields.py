@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
+
+# JSON as patterns, with values nested up to three deep; the repeats never backtrack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _value(depth: int) -> str:
+    plain = rf'{_STRING}|[^\s",:{{}}\[\]]++'
+    if not depth:
+        return f"(?:{plain})"
+    inner = _value(depth - 1)
+    members = rf"{_STRING}\s*:\s*{inner}\s*"
+    return rf"(?:{plain}|\{{\s*(?:{members}(?:,\s*{members})*+)?\}}|\[\s*(?:{inner}\s*(?:,\s*{inner}\s*)*+)?\])"
+
+
+_MEMBER = rf"{_STRING}\s*:\s*{_value(3)}\s*"
+_OBJECT = rf"^\s*\{{\s*(?:{_MEMBER}(?:,\s*{_MEMBER})*+)?\}}\s*$"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
@@ -32,9 +48,11 @@ def with_parsed(df: DataFrame, text: str, schema: T.StructType, name: str) -> Da
 
     The parse sits behind a one-element ``explode``: filters on decoded fields are then not
     pushed below it, where the optimizer would copy the ``from_json`` call into each
-    predicate and parse every message many times over.
+    predicate and parse every message many times over. Text that isn't one complete object,
+    cut off or with more text behind it, isn't parsed at all: the parser would keep what it could read.
     """
-    return df.select("*", F.explode_outer(F.array(parse_object(F.col(text), schema))).alias(name))
+    whole = F.when(F.col(text).rlike(_OBJECT), F.col(text))
+    return df.select("*", F.explode_outer(F.array(parse_object(whole, schema))).alias(name))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -48,8 +66,13 @@ def object_field(parsed: Column, name: str) -> Column:
 
 
 def _quoted(text: Column, field: str) -> Column:
-    # A key followed by an opening quote; inside a JSON string the quotes would be escaped.
-    return text.rlike(rf'(^|[{{,]\s*)"{field}"\s*:\s*"')
+    """Whether the object's own ``field``, not one of a nested object, holds a string."""
+    return text.rlike(rf'^\s*\{{\s*(?:{_MEMBER},\s*)*?"{field}"\s*:\s*"')
+
+
+def json_text(text: Column, parsed: Column, field: str) -> Column:
+    """A field taken only when the wire holds a JSON string."""
+    return F.when(_quoted(text, field), object_field(parsed, field))
 
 
 def json_number(text: Column, parsed: Column, field: str) -> Column:

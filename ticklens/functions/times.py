@@ -14,8 +14,6 @@ from ticklens.settings import MICROS_PER_SECOND
 # Accepted ISO-8601 form: seconds, optional milliseconds, required zone (Z or +hh:mm).
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 ISO_SECONDS_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
-ISO_MILLIS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-ISO_SECONDS_TEXT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,31 +66,36 @@ def parse_iso_seconds(text: Column | str) -> Column:
     return F.try_to_timestamp(_col(text), F.lit(ISO_SECONDS_PATTERN))
 
 
-def _as_utc_wall_clock(ts: Column) -> Column:
-    # date_format renders in the session zone; shift so the rendered wall clock is UTC.
-    return F.to_utc_timestamp(ts, F.current_timezone())
+def _utc_text(ts: Column, millis: bool) -> Column:
+    # Counted from a zoneless epoch: date_format would go through the session zone and its gaps.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    text = F.rpad(wall.cast("string"), 26, " ")
+    parts = [F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8)]
+    if millis:
+        parts += [F.lit("."), F.lpad(F.pmod(F.floor(F.unix_micros(ts) / F.lit(1000)), F.lit(1000)).cast("string"), 3, "0")]
+    return F.concat(*parts)
 
 
 def iso_millis(ts: Column | str) -> Column:
     """Render as yyyy-MM-ddTHH:mm:ss.SSSZ in UTC (ticks and scores)."""
-    return F.date_format(_as_utc_wall_clock(_col(ts)), ISO_MILLIS_TEXT)
+    return F.concat(_utc_text(_col(ts), millis=True), F.lit("Z"))
 
 
 def iso_seconds(ts: Column | str) -> Column:
     """Render as yyyy-MM-ddTHH:mm:ssZ in UTC (moving-record window ends)."""
-    return F.date_format(_as_utc_wall_clock(_col(ts)), ISO_SECONDS_TEXT)
+    return F.concat(_utc_text(_col(ts), millis=False), F.lit("Z"))
 
 
 def local_text(ts: Column | str, zone: str) -> Column:
     """Wall-clock text of the instant in ``zone`` followed by its offset, e.g. ...T15:00:00.000+07:00."""
-    wall = F.from_utc_timestamp(_as_utc_wall_clock(_col(ts)), F.lit(zone))
-    offset_s = (F.unix_micros(wall) - F.unix_micros(_as_utc_wall_clock(_col(ts)))) / F.lit(MICROS_PER_SECOND)
-    offset_s = offset_s.cast("long")
+    wall = F.from_utc_timestamp(_col(ts), F.lit(zone))
+    offset_s = ((F.unix_micros(wall) - F.unix_micros(_col(ts))) / F.lit(MICROS_PER_SECOND)).cast("long")
     sign = F.when(offset_s < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(offset_s)
     hh = F.lpad((mag / 3600).cast("long").cast("string"), 2, "0")
     mm = F.lpad(((mag % 3600) / 60).cast("long").cast("string"), 2, "0")
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS"), sign, hh, F.lit(":"), mm)
+    return F.concat(_utc_text(wall, millis=True), sign, hh, F.lit(":"), mm)
 
 
 def shift_to_utc(ts: Column | str, zone: str) -> Column:

@@ -39,7 +39,7 @@ def floor_event_times(captures: DataFrame, precision_ms: int = TICK_PRECISION_MS
 
 def _decoded(captures: DataFrame, precision_ms: int) -> DataFrame:
     body = F.col("_body")
-    symbol = J.object_field(body, "symbol")
+    symbol = J.json_text(F.col("body"), body, "symbol")
     price = J.decimal_text_price(J.object_field(body, "price"))
     reason = (
         F.when(F.col("status").isNull(), F.lit(REASON_TIMEOUT))

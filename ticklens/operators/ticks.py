@@ -36,7 +36,7 @@ def decode_tick_columns(log: DataFrame) -> DataFrame:
     time_text = F.coalesce(J.object_field(tick, "event_time"), J.object_field(tick, "timestamp"))
     decoded = F.struct(
         J.is_json_object(tick).alias("is_json"),
-        J.object_field(tick, "symbol").alias("symbol"),
+        J.json_text(F.col("msg_value"), tick, "symbol").alias("symbol"),
         J.json_number(F.col("msg_value"), tick, "price").alias("price"),
         parse_iso(time_text).alias("event_time"),
     )

@@ -1,8 +1,8 @@
 """Batch jobs: the named queries plus their sinks.
 
 Each job reads a folder of tables, computes with :mod:`ticklens.plans.queries` and writes its
-outputs to the folders it is given. Existing outputs are never removed or rewritten, so a
-rerun over the same input leaves them unchanged; a refresh writes to new folders.
+outputs to the folders it is given, as the batch named by ``batch``. Another batch adds to the
+same outputs; a rerun of a finished batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,61 +16,65 @@ from ticklens.sources.sinks import write_collections, write_log, write_rows, wri
 from ticklens.sources.tables import read_captures, read_documents, table_path
 
 
-def run_landing(spark: SparkSession, tables: str, tick_table: str, quarantine: str) -> None:
+def run_landing(spark: SparkSession, tables: str, tick_table: str, quarantine: str, batch: str = "all") -> None:
     """Valid ticks into a table partitioned by event hour; rejects with a reason into a quarantine."""
     log = q.tick_log(spark, tables)
-    write_tick_table(ticks.valid_ticks(log), tick_table)
-    write_rows(ticks.tick_rejects(log), quarantine)
+    write_tick_table(ticks.valid_ticks(log), tick_table, batch)
+    write_rows(ticks.tick_rejects(log), quarantine, batch)
 
 
-def run_capture_ingest(spark: SparkSession, tables: str, tick_log: str, quarantine: str) -> None:
+def run_capture_ingest(spark: SparkSession, tables: str, tick_log: str, quarantine: str, batch: str = "all") -> None:
     """Ticks from captures published to a tick log as keyless JSON; failures set aside."""
     caps = read_captures(spark, table_path(tables, "quote_captures"))
     good = quotes.normalize_quotes(caps)
-    write_log(quotes.encode_tick_messages(good), tick_log)
-    write_rows(quotes.capture_rejects(caps), quarantine)
+    write_log(quotes.encode_tick_messages(good), tick_log, batch)
+    write_rows(quotes.capture_rejects(caps), quarantine, batch)
 
 
-def run_moving(spark: SparkSession, tables: str, moving_log: str, start=None, end=None) -> None:
-    """Backfill moving records for window ends in [start, end) into the moving log."""
+def run_moving(spark: SparkSession, tables: str, moving_log: str, start=None, end=None, batch: str | None = None) -> None:
+    """Backfill moving records for window ends in [start, end) into the moving log.
+
+    The range names the batch unless ``batch`` does.
+    """
+    batch = batch or f"{start or 'first'} to {end or 'last'}"
     valid = moving.in_time_range(q.valid_ticks(spark, tables), start, end)
     recs = moving.moving_records(valid)
     if start is not None:
         recs = recs.where(F.to_timestamp("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
         recs = recs.where(F.to_timestamp("timestamp") < F.lit(end).cast("timestamp"))
-    write_log(records.encode_moving(recs), moving_log)
+    write_log(records.encode_moving(recs), moving_log, batch)
 
 
-def run_zscore(spark: SparkSession, tables: str, zscore_log: str) -> None:
+def run_zscore(spark: SparkSession, tables: str, zscore_log: str, batch: str = "all") -> None:
     """Z-score records, keyed by symbol, with NULL scores left out of the JSON."""
-    write_log(records.encode_zscores(q.zscore_job(spark, tables)), zscore_log)
+    write_log(records.encode_zscores(q.zscore_job(spark, tables)), zscore_log, batch)
 
 
-def run_load(spark: SparkSession, tables: str, store: str) -> None:
+def run_load(spark: SparkSession, tables: str, store: str, batch: str = "all") -> None:
     """Documents of the z-score log into one collection folder per horizon, in one session."""
-    write_collections(q.zscore_load_job(spark, tables), store)
+    write_collections(q.zscore_load_job(spark, tables), store, batch)
 
 
-def run_tick_documents(spark: SparkSession, tables: str, store: str) -> None:
+def run_tick_documents(spark: SparkSession, tables: str, store: str, batch: str = "all") -> None:
     """Documents scored from the tick log alone, one collection folder per horizon."""
-    write_collections(q.tick_to_documents(spark, tables), store)
+    write_collections(q.tick_to_documents(spark, tables), store, batch)
 
 
-def run_passage(spark: SparkSession, tables: str, higher_log: str, lower_log: str) -> None:
+def run_passage(spark: SparkSession, tables: str, higher_log: str, lower_log: str, batch: str = "all") -> None:
     """First-passage records to the higher and lower logs, keyed by symbol."""
     rows = passage.first_passage(q.valid_ticks(spark, tables))
     higher, lower = passage.encode_passage(rows)
-    write_log(higher, higher_log)
-    write_log(lower, lower_log)
+    write_log(higher, higher_log, batch)
+    write_log(lower, lower_log, batch)
 
 
-def run_compaction(spark: SparkSession, tables: str, store: str) -> None:
+def run_compaction(spark: SparkSession, tables: str, store: str, batch: str = "all") -> None:
     """Write the stored documents without the copies replayed loads inserted."""
     stored = read_documents(spark, table_path(tables, "score_documents"))
-    write_collections(documents.compact_documents(stored).drop("copies"), store)
+    write_collections(documents.compact_documents(stored).drop("copies"), store, batch)
 
 
-def run_upsert(spark: SparkSession, tables: str, store: str) -> None:
+def run_upsert(spark: SparkSession, tables: str, store: str, batch: str = "all") -> None:
     """Write the stored collections merged with the documents loaded from the z-score log."""
-    write_collections(q.score_documents_upsert(spark, tables), store)
+    write_collections(q.score_documents_upsert(spark, tables), store, batch)
