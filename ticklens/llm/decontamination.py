@@ -78,7 +78,7 @@ class Windows:
 
 def _windows(texts: pa.Array, items: list[str], frequency: dict[int, int], size: int) -> Windows:
     found, ends = words(texts)
-    starts = np.concatenate([[0], ends[:-1]])
+    starts = np.concatenate([[0], ends])[:-1]
     item, first, length = [], [], []
     for i, (a, b) in enumerate(zip(starts, ends, strict=True)):
         n = min(size, b - a)
