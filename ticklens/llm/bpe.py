@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -64,7 +65,8 @@ class Encoder:
         model, letters = content["model"], byte_letters()
         ids = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.token_bytes = {i: b for b, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        token_bytes = {i: b for b, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.token_table = pa.array([token_bytes.get(i) for i in range(max(token_bytes) + 1)], pa.large_binary())
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}  # token -> rank of its merge, left, right
         for rank, merge in enumerate(model["merges"]):
@@ -175,17 +177,27 @@ def decode(tokens: DataFrame, definition: str, ids_col: str = "ids", text_col: s
     frame = tokens.drop(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _encoder(shared.value).token_bytes
+        table = _encoder(shared.value).token_table
         for batch in batches:
-            texts = []
-            for row in range(batch.num_rows):
-                ids = batch.column(ids_col)[row].values
-                texts.append(b"".join(map(table.__getitem__, ids.to_pylist() if ids is not None else [])).decode("utf-8", "replace"))
-            yield with_columns(batch, {text_col: pa.array(texts, pa.string())})
+            lists = batch.column(ids_col)
+            ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+            yield with_columns(batch, {text_col: _joined(table.take(lists.flatten()), ends)})
 
     return frame.mapInArrow(run, added(frame.schema, f"{text_col} string"))
 
 
+def _joined(tokens: pa.LargeBinaryArray, ends: np.ndarray) -> pa.Array:
+    """One text from each run of ``tokens``; their bytes already lie end to end."""
+    data = tokens.buffers()[2] or pa.py_buffer(b"")
+    offsets = np.frombuffer(tokens.buffers()[1], np.int64)[ends] if len(tokens) else np.zeros(len(ends), np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(offsets), data)
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).to_pylist()], pa.large_string())
+    return texts.cast(pa.string())
+
+
 _encoders: dict[int, Encoder] = {}
 
 
