@@ -29,8 +29,8 @@ from ticklens.llm.text import added, slices, with_columns
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 AWKWARD = regex.compile(rf" [{_SPACE}]")
-#: Words that a worker remembers at least.
-REMEMBERED = 600_000
+#: Words that a worker remembers at least, and pairs of tokens at most.
+REMEMBERED, REMEMBERED_PAIRS = 150_000, 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -108,6 +108,8 @@ class Encoder:
         last = [-1] * (len(data) + 1)
         begin = [0] * (len(data) + 1)
         pairs, done = self.pairs, -1
+        if len(pairs) > REMEMBERED_PAIRS:
+            pairs.clear()
         for end, (size, token) in self.automaton.iter(data):
             if end == done:
                 continue
