@@ -18,7 +18,11 @@ Plan, chosen for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_left
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions.times import iso_millis, micros
@@ -95,6 +99,41 @@ def first_passage(
     )
 
 
+def first_higher_times(times: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """For each tick, in time order, when a later one first costs more; -1 if none does.
+
+    Goes back from the end and keeps only stamps that cost more than all stamps before them,
+    so each tick takes one binary search.
+    """
+    found = np.full(len(times), -1, np.int64)
+    costs, stamps = [], []  # negated prices in ascending order, the nearest stamp last
+    end = len(times)
+    while end:
+        start = int(np.searchsorted(times, times[end - 1]))
+        for i in range(start, end):
+            ahead = bisect_left(costs, -prices[i])
+            if ahead:
+                found[i] = stamps[ahead - 1]
+        cost = -prices[start:end].max()
+        while costs and costs[-1] >= cost:
+            costs.pop()
+            stamps.pop()
+        costs.append(cost)
+        stamps.append(times[start])
+        end = start
+    return found
+
+
+def first_higher_in(times: Column, prices: Column) -> Column:
+    """:func:`first_higher_times` for array columns of one symbol's ticks."""
+
+    @F.pandas_udf("array<bigint>")
+    def search(times: pd.Series, prices: pd.Series) -> pd.Series:
+        return pd.Series([first_higher_times(t, p) for t, p in zip(times, prices, strict=True)])
+
+    return search(times, prices)
+
+
 def passage_rows(passage: DataFrame) -> DataFrame:
     """The published form: msg_offset, symbol, timestamp text and both windows with found flags."""
     return passage.select(

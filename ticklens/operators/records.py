@@ -21,10 +21,15 @@ def _sentinel_to_null(value: Column) -> Column:
 
 
 def decode_moving(log: DataFrame, keep_sentinel: bool = False) -> DataFrame:
-    """msg_offset, log_time, msg_key, timestamp, symbol, windows (entries as given).
+    """The records of :func:`parse_moving`; copies of an offset count once."""
+    return parse_moving(log, keep_sentinel).dropDuplicates(["msg_offset"])
+
+
+def parse_moving(log: DataFrame, keep_sentinel: bool = False) -> DataFrame:
+    """msg_offset, log_time, msg_key, timestamp, symbol, windows (entries as given) of each message.
 
     With ``keep_sentinel`` False an average or deviation of -1.0 becomes NULL. Text that is not
-    a complete JSON object gives NULL timestamp, symbol and windows. Copies of an offset count once.
+    a complete JSON object gives NULL timestamp, symbol and windows.
     """
     rec = F.col("_rec")
     windows = rec["windows"]
@@ -48,7 +53,6 @@ def decode_moving(log: DataFrame, keep_sentinel: bool = False) -> DataFrame:
             rec["symbol"].alias("symbol"),
             windows.alias("windows"),
         )
-        .dropDuplicates(["msg_offset"])
     )
 
 
