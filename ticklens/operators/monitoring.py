@@ -10,6 +10,7 @@ from ticklens.settings import HORIZON_LABELS, MICROS_PER_SECOND, SLIDE_SECONDS
 
 DEFAULT_LATENESS_SECONDS = 10
 DEFAULT_ORDER_BLOCK_SECONDS = 1
+SECONDS_PER_DAY = 86_400
 
 
 def late_arrivals(
@@ -31,7 +32,8 @@ def late_arrivals(
     lt = micros("log_time")
     t = ticks.select(
         "msg_offset", "symbol", "event_time", "log_time",
-        ((lt - F.pmod(lt, F.lit(block_us))) / F.lit(block_us)).cast("long").alias("block"),
+        # Never NULL: the joins below then add no filter, and all branches share one read of the ticks.
+        F.coalesce(((lt - F.pmod(lt, F.lit(block_us))) / F.lit(block_us)).cast("long"), F.lit(-1).cast("long")).alias("block"),
     )
     in_block = Window.partitionBy("block").orderBy("log_time", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = t.withColumn("local_front", F.max("event_time").over(in_block))
@@ -87,46 +89,51 @@ def zscore_alerts(documents: DataFrame, threshold: float = 3.0) -> DataFrame:
 def zscore_coverage(ticks: DataFrame, records: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Per symbol: valid ticks, those on a slide boundary, those matching a record, and the share.
 
-    Counts are partial aggregates per symbol; only whole-second ticks (the only ones a record
-    time can equal) take part in the semi-join with the distinct record keys.
+    Ticks are counted per symbol and whole second, all others of a symbol together (no record
+    time can equal theirs), so the join with the record keys sees counts, not ticks.
     """
-    on_grid = F.pmod(micros("event_time"), F.lit(slide_seconds * MICROS_PER_SECOND)) == 0
-    totals = ticks.groupBy("symbol").agg(
-        F.count(F.lit(1)).cast("long").alias("ticks"),
-        F.count(F.when(on_grid, True)).cast("long").alias("on_boundary"),
+    us = micros("event_time")
+    on_grid = F.pmod(us, F.lit(slide_seconds * MICROS_PER_SECOND)) == 0
+    whole = F.pmod(us, F.lit(MICROS_PER_SECOND)) == 0
+    counts = ticks.groupBy("symbol", F.when(whole, F.col("event_time")).alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(on_grid, True)).alias("n_on_grid")
     )
     keys = (
         records.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
-        .select("symbol", F.col("timestamp").alias("event_time"))
+        .select("symbol", F.col("timestamp").alias("at"))
         .distinct()
-    )
-    whole = F.pmod(micros("event_time"), F.lit(MICROS_PER_SECOND)) == 0
-    scored = (
-        ticks.where(whole)
-        .select("symbol", "event_time")
-        .join(keys, ["symbol", "event_time"], "left_semi")
-        .groupBy("symbol")
-        .agg(F.count(F.lit(1)).cast("long").alias("scored"))
+        .withColumn("recorded", F.lit(True))
     )
     return (
-        totals.join(scored, "symbol", "left")
-        .withColumn("scored", F.coalesce(F.col("scored"), F.lit(0).cast("long")))
+        counts.join(keys, ["symbol", "at"], "left")
+        .groupBy("symbol")
+        .agg(
+            F.sum("n").alias("ticks"),
+            F.sum("n_on_grid").alias("on_boundary"),
+            F.coalesce(F.sum(F.when(F.col("recorded"), F.col("n"))), F.lit(0).cast("long")).alias("scored"),
+        )
         .withColumn("share_scored", F.col("scored") / F.col("ticks"))
-        .select("symbol", "ticks", "on_boundary", "scored", "share_scored")
     )
 
 
 def record_gaps(record_times: DataFrame, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Runs of missing slide boundaries between consecutive records of a symbol.
 
-    ``record_times`` has symbol and window_end. Records of one symbol are bounded by time
-    (one per slide), so ordering them per symbol stays small whatever the tick volume.
+    ``record_times`` has symbol and window_end. Records are ordered within each day; then the
+    last one of a day, if there is no later one in it, looks up the first of the next day that has any.
     """
-    idx = grid_index("window_end", slide_seconds)
-    w = Window.partitionBy("symbol").orderBy("idx")
+    per_day = SECONDS_PER_DAY // slide_seconds
+    day = F.floor(F.col("idx") / F.lit(per_day))
+    in_day = Window.partitionBy("symbol", "day")
+    # Last records of days share one partition a symbol; the others stay with their day.
+    across = Window.partitionBy("symbol", F.when(F.col("next_idx").isNotNull(), F.col("day"))).orderBy("idx")
     return (
-        record_times.select("symbol", idx.alias("idx"))
-        .withColumn("next_idx", F.lead("idx").over(w))
+        record_times.select("symbol", grid_index("window_end", slide_seconds).alias("idx"))
+        .withColumn("day", day)
+        .withColumn("next_idx", F.lead("idx").over(in_day.orderBy("idx")))
+        .withColumn("day_first", F.min("idx").over(in_day))
+        .where(F.col("next_idx").isNull() | (F.col("next_idx") - F.col("idx") > 1))
+        .withColumn("next_idx", F.coalesce("next_idx", F.lead("day_first").over(across)))
         .where(F.col("next_idx") - F.col("idx") > 1)
         .select(
             "symbol",

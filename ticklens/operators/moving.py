@@ -59,9 +59,24 @@ def horizon_frames(
     pane_seconds: int = SLIDE_SECONDS,
     block_panes: int = DEFAULT_BLOCK_PANES,
     with_boundary_ticks: bool = False,
+) -> DataFrame:
+    """:func:`pane_frames` of ticks."""
+    panes = pane_summaries(ticks, pane_seconds, boundary_ticks=with_boundary_ticks)
+    return pane_frames(panes, horizons, emit_seconds, pane_seconds, block_panes, with_boundary_ticks)
+
+
+def pane_frames(
+    panes: DataFrame,
+    horizons: Sequence[tuple[str, int]] = HORIZONS,
+    emit_seconds: int | None = None,
+    pane_seconds: int = SLIDE_SECONDS,
+    block_panes: int = DEFAULT_BLOCK_PANES,
+    with_boundary_ticks: bool = False,
 ) -> DataFrame:
     """One row per (symbol, window end) that may hold a tick, with a stats struct per horizon.
 
+    ``panes`` has the columns of :func:`pane_summaries`, one row per symbol and pane.
+
     ``emit_seconds`` bounds how far after a pane ends are generated and kept: the shortest
     horizon for aligned records, the longest for every non-empty window. Every row returned
     has a tick within ``emit_seconds`` before its end. Columns: symbol, window_end, and one
@@ -72,7 +87,6 @@ def horizon_frames(
     if block_panes <= longest:
         raise ValueError("a block must be longer than the longest horizon")
 
-    panes = pane_summaries(ticks, pane_seconds, boundary_ticks=with_boundary_ticks)
     carry = ["boundary_ticks"] if with_boundary_ticks else []
     block = F.floor(F.col("pane") / F.lit(block_panes)).cast("long")
     # The last hour of each block is also sent to the next block to feed its first frames.
@@ -230,7 +244,11 @@ def moving_records(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZ
 
     An undefined statistic is written as -1.0 with a warning naming the horizon.
     """
-    frames = aligned_frames(ticks, horizons)
+    return records_of(aligned_frames(ticks, horizons), horizons)
+
+
+def records_of(frames: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:
+    """Aligned frames in the published form."""
     return frames.select(
         "symbol",
         iso_seconds("window_end").alias("timestamp"),

@@ -6,19 +6,19 @@ time in ``(t, t + 20 s]`` of a tick of ``s`` priced above ``p``; 20.0 when there
 
 Plan, chosen for scale:
 
-1. Ticks are reduced to *levels* (distinct symbol, time, price), and levels to *stamps*
-   (symbol, time, max and min price), both pre-aggregated map-side, so many ticks of a hot
-   symbol at one instant cost one row each.
-2. Levels and stamps are partitioned by symbol and a time bucket (default 5 minutes); stamps
-   in the first 20 s of a bucket are copied into the previous bucket as look-ahead. A range
-   frame over the next 20 s collects the stamps ahead of each level, and array functions
-   pick the first stamp beyond the level's price. No pairs are emitted.
-3. Ticks are joined back to their level on (symbol, time, price).
+1. Ticks are dealt out by symbol and time bucket (default 5 minutes) in one shuffle; those in
+   the first 20 s of a bucket also go to the previous one as look-ahead.
+2. Ticks of one instant become a *stamp* with their highest and lowest price, and stamps of one
+   second a row with the same. So a row holds what a symbol trades in a second.
+3. Each second sees the 20 that follow it. A tick searches the stamps left in its own second,
+   then the extremes of the seconds ahead, then the stamps of the one second that holds the hit.
+   No pairs are emitted and nothing is joined back.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -41,60 +41,58 @@ def first_passage(
         raise ValueError("the bucket must be longer than the look-ahead")
     horizon_us = horizon_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
-
-    base = ticks.select("msg_offset", "symbol", "price", "event_time", micros("event_time").alias("t"))
-    bucket = ((F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))) / F.lit(bucket_us)).cast("long")
-
-    distinct_levels = base.groupBy("symbol", "t", "price").agg(F.count(F.lit(1)).alias("ticks")).drop("ticks")
-    levels = distinct_levels.select(
-        "symbol", "t", bucket.alias("bucket"), "price", F.lit(None).cast("struct<t:bigint,mx:double,mn:double>").alias("stamp")
+    t = F.col("t")
+    bucket = F.floor(t / F.lit(bucket_us))
+    in_head = F.pmod(t, F.lit(bucket_us)) < horizon_us
+    price_range = [F.max("price").alias("mx"), F.min("price").alias("mn")]
+
+    stamps = (
+        ticks.select("symbol", micros("event_time").alias("t"), "msg_offset", "price")
+        .select("*", F.explode(F.when(in_head, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))).alias("bucket"))
+        .repartition("symbol", "bucket")
+        .groupBy("symbol", "bucket", "t")
+        .agg(*price_range, F.collect_list(F.struct("msg_offset", "price")).alias("ticks"))
     )
-    stamps = distinct_levels.groupBy("symbol", "t").agg(F.max("price").alias("mx"), F.min("price").alias("mn"))
-    # A stamp within the look-ahead of the previous bucket's last ticks is needed there too;
-    # it is emitted into both buckets by one explode rather than a second pass.
-    own = F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))
-    own_bucket = (own / F.lit(bucket_us)).cast("long")
-    in_head = F.pmod(F.col("t"), F.lit(bucket_us)) <= horizon_us
-    stamp_rows = stamps.select(
-        "symbol", "t", F.lit(None).cast("double").alias("price"),
-        F.struct("t", "mx", "mn").alias("stamp"),
-        F.explode(F.when(in_head, F.array(own_bucket, own_bucket - 1)).otherwise(F.array(own_bucket))).alias("bucket"),
-    ).select("symbol", "t", "bucket", "price", "stamp")
-    rows = levels.unionByName(stamp_rows)
-
-    ahead = Window.partitionBy("symbol", "bucket").orderBy("t").rangeBetween(1, horizon_us)
-    found = (
-        rows.withColumn("_ahead", F.collect_list("stamp").over(ahead))
-        .where(F.col("stamp").isNull())
-        .select(
-            "symbol",
-            "t",
-            "price",
-            # Stamps ahead are in time order, so the first one beyond the price is the answer.
-            F.array_position(F.transform("_ahead", lambda s: s["mx"] > F.col("price")), True).alias("hi_pos"),
-            F.array_position(F.transform("_ahead", lambda s: s["mn"] < F.col("price")), True).alias("lo_pos"),
-            "_ahead",
-        )
-        .select(
-            "symbol",
-            "t",
-            "price",
-            F.when(F.col("hi_pos") > 0, F.element_at("_ahead", F.col("hi_pos").cast("int"))["t"]).alias("hi_t"),
-            F.when(F.col("lo_pos") > 0, F.element_at("_ahead", F.col("lo_pos").cast("int"))["t"]).alias("lo_t"),
-        )
+    second = F.floor(t / F.lit(MICROS_PER_SECOND))
+    ahead = Window.partitionBy("symbol", "bucket").orderBy("second").rangeBetween(1, horizon_seconds)
+    seconds = (
+        stamps.groupBy("symbol", "bucket", second.alias("second"))
+        .agg(F.max("mx").alias("mx"), F.min("mn").alias("mn"), F.sort_array(F.collect_list(F.struct("t", "mx", "mn", "ticks"))).alias("own"))
+        .withColumn("stamps", F.transform("own", lambda s: F.struct(s["t"].alias("t"), s["mx"].alias("mx"), s["mn"].alias("mn"))))
+        .withColumn("ahead", F.collect_list(F.struct("mx", "mn", "stamps")).over(ahead))
+        .where(F.floor(F.col("second") / F.lit(bucket_seconds)) == F.col("bucket"))
     )
 
-    def seconds(hit):
-        return F.coalesce((hit - F.col("t")) / F.lit(float(MICROS_PER_SECOND)), F.lit(float(horizon_seconds)))
+    def first(stamp: Column, beyond: Callable[[Column], Column]) -> Column:
+        """When a price beyond a tick's is first seen after ``stamp``; NULL if not within the look-ahead."""
+        near = F.get(F.filter("stamps", lambda s: (s["t"] > stamp["t"]) & beyond(s)), F.lit(0))["t"]
+        far = F.get(F.filter(F.get(F.filter("ahead", beyond), F.lit(0))["stamps"], beyond), F.lit(0))["t"]
+        hit = F.coalesce(near, far)
+        return F.when(hit <= stamp["t"] + F.lit(horizon_us), hit)
+
+    def searched(stamp: Column) -> Column:
+        return F.transform(
+            stamp["ticks"],
+            lambda tick: F.struct(
+                tick["msg_offset"].alias("msg_offset"),
+                stamp["t"].alias("t"),
+                tick["price"].alias("price"),
+                first(stamp, lambda s: s["mx"] > tick["price"]).alias("hi_t"),
+                first(stamp, lambda s: s["mn"] < tick["price"]).alias("lo_t"),
+            ),
+        )
+
+    def waited(hit: str) -> Column:
+        return F.coalesce((F.col(hit) - t) / F.lit(float(MICROS_PER_SECOND)), F.lit(float(horizon_seconds)))
 
-    return base.join(found, ["symbol", "t", "price"], "inner").select(
+    return seconds.select("symbol", F.inline_outer(F.flatten(F.transform("own", searched)))).select(
         "msg_offset",
         "symbol",
-        "event_time",
+        F.timestamp_micros("t").alias("event_time"),
         "price",
-        seconds(F.col("hi_t")).alias("higher_window"),
+        waited("hi_t").alias("higher_window"),
         F.col("hi_t").isNotNull().alias("higher_found"),
-        seconds(F.col("lo_t")).alias("lower_window"),
+        waited("lo_t").alias("lower_window"),
         F.col("lo_t").isNotNull().alias("lower_found"),
     )
 
