@@ -6,6 +6,9 @@ import json
 import math
 import os
 
+import pytest
+
+from ticklens.operators.ticks import decode_tick_columns
 from ticklens.plans import jobs, queries
 from ticklens.settings import COLLECTION_PREFIX, HORIZON_LABELS
 from ticklens.sources.sinks import write_log
@@ -62,6 +65,35 @@ def test_passage_logs(spark, small_dir, tmp_path):
     assert spark.read.parquet(hi).count() == n == spark.read.parquet(lo).count()
 
 
+def test_published_logs_hold_the_rows_of_their_queries(spark, small_dir, tmp_path):
+    ticks, quarantine, scores = (str(tmp_path / x) for x in ("ticks", "quarantine", "scores"))
+    jobs.run_capture_ingest(spark, small_dir, ticks, quarantine)
+    sent = decode_tick_columns(spark.read.parquet(ticks)).select("symbol", "price", "event_time")
+    assert sorted(sent.collect()) == sorted(queries.quote_capture_ingest(spark, small_dir).select(sent.columns).collect())
+    assert spark.read.parquet(quarantine).count() > 0
+    jobs.run_zscore(spark, small_dir, scores)
+    messages = [(r.msg_key, json.loads(r.msg_value)) for r in spark.read.parquet(scores).collect()]
+    sent = sorted((key, m["timestamp"], len(m["zscores"])) for key, m in messages)
+    assert sent == sorted((r.symbol, r.timestamp, len(r.zscores)) for r in queries.zscore_job(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize(
+    "run, query",
+    [
+        (jobs.run_tick_documents, queries.tick_to_documents),
+        (jobs.run_compaction, queries.score_documents_compaction),
+        (jobs.run_upsert, queries.score_documents_upsert),
+    ],
+)
+def test_collections_hold_the_documents_of_their_query(spark, small_dir, tmp_path, run, query):
+    store = str(tmp_path / "store")
+    run(spark, small_dir, store)
+    run(spark, small_dir, store)
+    columns = ["collection", "symbol", "timestamp", "window"]
+    stored, expected = (sorted(df.select(columns).collect(), key=str) for df in (spark.read.parquet(store), query(spark, small_dir)))
+    assert stored and stored == expected
+
+
 def test_a_later_batch_adds_rows_and_a_rerun_changes_nothing(spark, tmp_path):
     log = str(tmp_path / "log")
     rows = lambda *values: spark.createDataFrame([("A", v) for v in values], "msg_key string, msg_value string")
