@@ -99,6 +99,33 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, texts, monkeypatc
         assert found[i].n_removed == gone.sum()
 
 
+@pytest.mark.parametrize("period", [1, 63, 64, 100, 136, 137, 138, 199, 200, 201, 330])
+def test_stretches_that_repeat_themselves_are_marked(period):
+    rng = random.Random(period)
+    for size in (period + 200, 3 * period + 200):
+        for lead in range(0, 260, 13):
+            line = bytes(rng.choices(b"abcdefgh", k=period))
+            data = np.frombuffer(bytes(rng.choices(b"klmnop", k=lead)) + (line * (size // period + 1))[:size], np.uint8)
+            _, first, windows, gram, _, again = passages.stretches(data, np.array([0, len(data)]))
+            shared = Counter(gram.tolist())
+            met = np.zeros(len(data), bool)
+            for at, n, g, twice in zip(first, windows, gram.tolist(), again, strict=True):
+                met[at : at + n] = twice or shared[g] > 1
+            count = Counter(bytes(data[i : i + 200]) for i in range(len(data) - 199))
+            assert all(met[i] for i in range(len(data) - 199) if count[bytes(data[i : i + 200])] > 1)
+
+
+def test_lines_repeated_within_one_text(spark):
+    texts = [(_words(period + times, 60)[: period - 1] + "\n") * times for period in (136, 137, 138) for times in (3, 10)]
+    rows = passages.remove_repeats(_docs(spark, texts).withColumn("at", F.coalesce("doc_id", F.lit(5)))).collect()
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for row in rows:
+        t = texts[row.at]
+        gone = {k for i in range(len(t) - 199) if count[t[i : i + 200]] > 1 for k in range(i, i + 200)}
+        assert gone and row.n_removed == len(gone)
+        assert bytes(row.kept).decode() == "".join(c for k, c in enumerate(t) if k not in gone)
+
+
 def test_suffixes_are_in_order():
     data = np.frombuffer("".join(random.Random(1).choices("ab", k=900)).encode(), np.uint8)
     at = np.arange(0, 880, 3)

@@ -45,17 +45,19 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(out[:n], out[size - reach : size - reach + n])
 
 
-def periodic_places(grams: np.ndarray) -> np.ndarray:
-    """Places that may lie in a window which starts again less than a stretch further on.
+def recurring(grams: np.ndarray, least: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether each stretch of windows [first, last) may hold a window twice.
 
-    Such text has a short period and covers a multiple of GRAM, whose gram then comes again.
+    Equal windows have the least gram at the same place in them. If they overlap there, the text between
+    has a period and the gram comes again with it. Either way one window of the stretch starts with the
+    gram, and one ends with it at a later place.
     """
-    some = grams[::GRAM]
-    again = np.zeros(len(some), bool)
-    for shift in range(1, LENGTH - GRAM + 1):
-        other = grams[shift::GRAM]
-        again[: len(other)] |= some[: len(other)] == other[: len(some)]
-    return np.flatnonzero(again) * GRAM
+    reach = LENGTH - GRAM
+    heads = np.append(np.flatnonzero(grams[: len(least)] == least), len(grams))
+    tails = np.insert(np.flatnonzero(grams[reach:] == least), 0, -1)
+    head = heads[np.searchsorted(heads[:-1], first)]
+    tail = tails[np.searchsorted(tails[1:], last)]
+    return (head < last) & (tail >= first) & (head < tail + reach)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,9 +81,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(least))
     first, last = first[inside[first]], last[inside[first]]
     text = np.searchsorted(offsets, first, "right") - 1
-    periodic = periodic_places(grams)
-    again = np.searchsorted(periodic, first) < np.searchsorted(periodic, last + LENGTH - 1)
-    return text, first - offsets[text], last - first, least[first], hashes.spans(first, last + LENGTH - 1), again
+    return text, first - offsets[text], last - first, least[first], hashes.spans(first, last + LENGTH - 1), recurring(grams, least, first, last)
 
 
 def _stretch_rows(texts: DataFrame) -> DataFrame:
