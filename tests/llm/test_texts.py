@@ -199,6 +199,85 @@ def test_licenses(spark):
     assert [(r.licenses, r.kinds) for r in rows] == [(["MIT"], ["notice"]), (["MIT"], ["text"]), ([], []), ([], []), ([], []), (["Apache-2.0"], ["notice"])]
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+GPL3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
+THIRD = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_published_license_headers(spark):
+    lesser = GPL2.replace("This program", "This library").replace("GNU General", "GNU Lesser General").replace("version 2 ", "version 2.1 ")
+    headers = {
+        APACHE: "Apache-2.0",
+        GPL2: "GPL-2.0",
+        GPL3: "GPL-3.0",
+        GPL3.replace("This program", "Example"): "GPL-3.0",
+        lesser: "LGPL-2.1",
+        GPL3.replace("GNU General", "GNU Lesser General"): "LGPL-3.0",
+        GPL3.replace("GNU General", "GNU Affero General"): "AGPL-3.0",
+        BSD.format(""): "BSD-2-Clause",
+        BSD.format(THIRD.format("the copyright holder")): "BSD-3-Clause",
+        BSD.format(THIRD.format("Example Inc.")): "BSD-3-Clause",
+    }
+    notices = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "/* SPDX-License-Identifier: BSD-2-Clause */": "BSD-2-Clause",
+        "Distributed under the terms of the GNU Affero General Public License v3.0 or later.": "AGPL-3.0",
+        "It is not released under the MIT License.": None,
+    }
+    marked = lambda text, mark: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    cases = [(f"{start}{shape(text)}{end}", name, "text") for text, name in headers.items() for start, shape, end in (("Copyright 2020 Example\n\n", str, "\n\nMore"), ("#!/bin/sh\n#\n", lambda t: marked(t, "#"), "\n\nexit"), ("/*\n", lambda t: marked(t, " *"), "\n */\nint x;"))]
+    cases += [(f"Words.\n{text}\nMore", name, "notice") for text, name in notices.items()]
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.licenses, r.kinds) for r in rows] == [([name], [kind]) if name else ([], []) for _, name, kind in cases]
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     page = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n" + b"<p>" * 500
     blocks = {"1": b"1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n", "2": b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"}
