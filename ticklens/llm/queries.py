@@ -8,12 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.llm import bpe, decontamination, language, licenses, near_duplicates, passages, token_files, toxicity
+from ticklens.llm import bpe, decontamination, language, licenses, near_duplicates, passages, quality, token_files, toxicity
 from ticklens.llm.storage import new_folder
 
 #: Rows whose hash leaves this remainder are kept out of training, to measure on.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 END_OF_TEXT = 2
+#: The least quality score of a text worth keeping: a good text lost costs more than a poor one kept.
+GOOD = 0.3
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,6 +53,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for each document, from a model that never saw the held-out ones."""
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    trees = quality.learn(documents, table(spark, sf_dir, "labels").where(f"not ({HELD_OUT})"))
+    scored = quality.score(documents, trees)
+    return scored.select("doc_id", _held_out(), F.col("quality").alias("score"), (F.col("quality") >= GOOD).cast("int").alias("predicted"))
+
+
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text decoded from them."""
     definition = vocabulary("byte_bpe_50k.json")
