@@ -30,6 +30,12 @@ MESSAGES = [
     (14, '{"symbol":"AAAAUSDQ","price":"NaN","event_time":"2026-03-02T08:00:00.100Z"}', "bad_price"),
     (15, "<html>busy</html>", "not_json"),
     (16, "", "not_json"),
+    (18, '{"symbol":"AAAAUSDQ","price":10.5,"event_time":"2026-03-02T08:00:00.100Z","deep":' + '{"a":[' * 20 + "1" + "]}" * 20 + "}", None),
+    (19, '{"symbol":"AAAAUSDQ","price":10.5,"event_time":"2026-03-02T08:00:00.100Z"} trailing', "not_json"),
+    (20, '{"symbol":"AAAAUSDQ","price":10.5,"event_time":"2026-03-02T08:00:00.100Z"},{}', "not_json"),
+    (21, '{"symbol":"AAAAUSDQ","price":10.5,"event_time":"2026-03-02T08:00:00.100Z"}]', "not_json"),
+    (22, '{"symbol":17,"price":10.5,"event_time":"2026-03-02T08:00:00.100Z"}', "no_symbol"),
+    (23, "null", "not_json"),
     (17, '{"symbol":"AAAAUSDQ","price":null,"event_time":"2026-13-45T99:00:00.000Z"}', "bad_time"),
 ]
 

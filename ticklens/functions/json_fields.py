@@ -1,11 +1,12 @@
 """Decoding JSON message values with declared schemas.
 
-``from_json`` in permissive mode does most of the work: unknown fields are ignored, a field
-of the wrong type becomes NULL while the other fields are kept, and text that is not a
-complete JSON object fills the corrupt-record field instead. A field that fails to convert
-also fills it, so schemas that must tell malformed text apart read their fields as text.
-Numbers are then converted from that text, after checking that the wire did not quote them
-(Spark would read a quoted ``"NaN"`` as a number).
+``from_json`` does the work: unknown fields are ignored however deep they nest, and a field of the wrong
+type becomes NULL while the others are kept. On its own it also takes text that is cut off or followed by
+more, so a message is read as the first element of an array whose second one is a mark: only a
+complete object, with nothing before or behind it, leaves both in their places.
+
+Where it matters whether the wire held a string or a number, the schema declares the field as
+``variant``, which keeps the type.
 """
 
 from __future__ import annotations
@@ -14,33 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# JSON as patterns, with values nested up to three deep; the repeats never backtrack.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-
-def _value(depth: int) -> str:
-    plain = rf'{_STRING}|[^\s",:{{}}\[\]]++'
-    if not depth:
-        return f"(?:{plain})"
-    inner = _value(depth - 1)
-    members = rf"{_STRING}\s*:\s*{inner}\s*"
-    return rf"(?:{plain}|\{{\s*(?:{members}(?:,\s*{members})*+)?\}}|\[\s*(?:{inner}\s*(?:,\s*{inner}\s*)*+)?\])"
-
-
-_MEMBER = rf"{_STRING}\s*:\s*{_value(3)}\s*"
-_OBJECT = rf"^\s*\{{\s*(?:{_MEMBER}(?:,\s*{_MEMBER})*+)?\}}\s*$"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-
-
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+MARK = "_whole_message"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` with ``schema`` plus a corrupt-record field (see :func:`is_json_object`)."""
-    return F.from_json(text, with_corrupt_field(schema), _JSON_OPTIONS)
+    """``text`` parsed with ``schema``; NULL unless it is one complete JSON object."""
+    marked = T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType(), True)])
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":true}}]')), T.ArrayType(marked), _JSON_OPTIONS)
+    # A lambda's argument is computed once, however often it is used.
+    whole = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & F.try_element_at(e, F.lit(2))[MARK], F.try_element_at(e, F.lit(1))))
+    return F.try_element_at(whole, F.lit(1))
 
 
 def with_parsed(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
@@ -48,43 +33,20 @@ def with_parsed(df: DataFrame, text: str, schema: T.StructType, name: str) -> Da
 
     The parse sits behind a one-element ``explode``: filters on decoded fields are then not
     pushed below it, where the optimizer would copy the ``from_json`` call into each
-    predicate and parse every message many times over. Text that isn't one complete object,
-    cut off or with more text behind it, isn't parsed at all: the parser would keep what it could read.
+    predicate and parse every message many times over.
     """
-    whole = F.when(F.col(text).rlike(_OBJECT), F.col(text))
-    return df.select("*", F.explode_outer(F.array(parse_object(whole, schema))).alias(name))
+    return df.select("*", F.explode_outer(F.array(parse_object(F.col(text), schema))).alias(name))
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the parsed text was a complete JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+def json_text(value: Column) -> Column:
+    """A variant field as text, taken only when the wire holds a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def object_field(parsed: Column, name: str) -> Column:
-    """A field of a parsed object, NULL when the text was not a complete JSON object."""
-    return F.when(is_json_object(parsed), parsed.getField(name))
-
-
-def _quoted(text: Column, field: str) -> Column:
-    """Whether the object's own ``field``, not one of a nested object, holds a string."""
-    return text.rlike(rf'^\s*\{{\s*(?:{_MEMBER},\s*)*?"{field}"\s*:\s*"')
-
-
-def json_text(text: Column, parsed: Column, field: str) -> Column:
-    """A field taken only when the wire holds a JSON string."""
-    return F.when(_quoted(text, field), object_field(parsed, field))
-
-
-def json_number(text: Column, parsed: Column, field: str) -> Column:
-    """A numeric field taken only when the wire holds a JSON number, read from a text field.
-
-    Quoted text gives NULL; bare ``NaN`` and ``Infinity`` read as those doubles. ``parsed``
-    must read ``field`` as text (a JSON number arrives as its own text).
-    """
-    value = parsed.getField(field)
-    # Non-finite numbers come back as the texts "NaN", "Infinity" and "-Infinity", quoted.
-    number = F.regexp_replace(value, r'^"(.*)"$', "$1").try_cast("double")
-    return F.when(value.isNotNull() & ~_quoted(text, field), number)
+def json_number(value: Column) -> Column:
+    """A variant field as a double, taken only when the wire holds a JSON number; bare ``NaN`` and ``Infinity`` count."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
 def decimal_text_price(value: Column) -> Column:

@@ -39,12 +39,12 @@ def floor_event_times(captures: DataFrame, precision_ms: int = TICK_PRECISION_MS
 
 def _decoded(captures: DataFrame, precision_ms: int) -> DataFrame:
     body = F.col("_body")
-    symbol = J.json_text(F.col("body"), body, "symbol")
-    price = J.decimal_text_price(J.object_field(body, "price"))
+    symbol = J.json_text(body["symbol"])
+    price = J.decimal_text_price(body["price"])
     reason = (
         F.when(F.col("status").isNull(), F.lit(REASON_TIMEOUT))
         .when(F.col("status") != 200, F.lit(REASON_STATUS))
-        .when(~J.is_json_object(body), F.lit(REASON_NOT_JSON))
+        .when(body.isNull(), F.lit(REASON_NOT_JSON))
         .when(symbol.isNull() | (symbol == ""), F.lit(REASON_NO_SYMBOL))
         .when(price.isNull() | (price <= 0), F.lit(REASON_BAD_PRICE))
     )

@@ -33,11 +33,11 @@ def decode_tick_columns(log: DataFrame) -> DataFrame:
     them (valid or rejected) reads the computed values instead of re-deriving them.
     """
     tick = F.col("_tick")
-    time_text = F.coalesce(J.object_field(tick, "event_time"), J.object_field(tick, "timestamp"))
+    time_text = F.coalesce(tick["event_time"], tick["timestamp"])
     decoded = F.struct(
-        J.is_json_object(tick).alias("is_json"),
-        J.json_text(F.col("msg_value"), tick, "symbol").alias("symbol"),
-        J.json_number(F.col("msg_value"), tick, "price").alias("price"),
+        tick.isNotNull().alias("is_json"),
+        J.json_text(tick["symbol"]).alias("symbol"),
+        J.json_number(tick["price"]).alias("price"),
         parse_iso(time_text).alias("event_time"),
     )
     parsed = J.with_parsed(log, "msg_value", TICK_VALUE_SCHEMA, "_tick")

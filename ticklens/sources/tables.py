@@ -42,13 +42,11 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-# Decoded record shapes carried in message values. Tick fields are read as text, so that no
-# field can fail to convert and only malformed JSON sets the corrupt-record field; the price
-# is converted afterwards (see ``functions.json_fields.json_number``).
+# Decoded record shapes carried in message values. A variant field keeps whether the wire held text or a number.
 TICK_VALUE_SCHEMA = T.StructType(
     [
-        T.StructField("symbol", T.StringType(), True),
-        T.StructField("price", T.StringType(), True),
+        T.StructField("symbol", T.VariantType(), True),
+        T.StructField("price", T.VariantType(), True),
         T.StructField("event_time", T.StringType(), True),
         T.StructField("timestamp", T.StringType(), True),
     ]
@@ -86,7 +84,7 @@ ZSCORE_VALUE_SCHEMA = T.StructType(
 
 QUOTE_BODY_SCHEMA = T.StructType(
     [
-        T.StructField("symbol", T.StringType(), True),
+        T.StructField("symbol", T.VariantType(), True),
         T.StructField("price", T.StringType(), True),
     ]
 )
