@@ -88,7 +88,7 @@ def test_moving_records_match_hand_worked_values(valid):
     for key, expected in RECORDS.items():
         row = got[key]
         for label, (mean, std) in zip(("30s", "1m", "5m", "15m", "30m", "1h"), expected + [expected[2]] * 3):
-            stats = row[label]
+            stats = next(w for w in row["windows"] if w["window"] == label)
             assert _close(stats["avg_price"], mean), (key, label, stats)
             assert _close(stats["std_price"], std), (key, label, stats)
 
@@ -146,7 +146,7 @@ def test_compat_scores_divide_by_sentinel(spark, tick_log, valid):
 
 
 def test_tick_documents_from_recomputed_statistics(valid):
-    docs = scoring.documents_from_frames(valid, moving.aligned_frames(valid)).collect()
+    docs = scoring.documents_from_ticks(valid).collect()
     assert len(docs) == 4 * 6
     aaa20 = [d for d in docs if d["symbol"] == "AAA" and d["timestamp"] == T0 + dt.timedelta(seconds=20)]
     assert all(_close(d["zscore_price"], -2.0) for d in aaa20)

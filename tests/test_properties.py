@@ -86,10 +86,22 @@ def test_small_blocks_give_the_same_frames(spark, seed):
     b = sorted(blocks, key=key)
     assert [key(r) for r in a] == [key(r) for r in b]
     for x, y in zip(a, b):
-        for label, _ in HORIZONS:
-            assert x[label]["n"] == y[label]["n"]
-            assert _close(x[label]["avg_price"], y[label]["avg_price"])
-            assert _close(x[label]["std_price"], y[label]["std_price"])
+        for v, w in zip(x["windows"], y["windows"], strict=True):
+            assert (v["window"], v["n"]) == (w["window"], w["n"])
+            assert _close(v["avg_price"], w["avg_price"]) and _close(v["std_price"], w["std_price"])
+
+
+def test_tiny_spreads_far_from_the_least_price_stay_exact(spark):
+    """One low price, then a long flat run with single ticks a cent off: moments about the low price would cancel."""
+    prices = [1.0] + [68400.1] * 150 + [68400.11] + [68400.1] * 80 + [68400.12, 5.0] + [68400.1] * 60
+    rows = [(k, "AAA", price, T0 + dt.timedelta(seconds=7 * k)) for k, price in enumerate(prices)]
+    df = spark.createDataFrame(rows, "msg_offset long, symbol string, price double, event_time timestamp")
+    want = _brute_moving(rows)
+    got = moving.moving_stats_all_horizons(df).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, avg, std = want[r["symbol"], r["window_end"], r["window"]]
+        assert r["n"] == n and _close(r["avg_price"], avg) and (r["std_price"] == std or math.isclose(r["std_price"], std, rel_tol=1e-7)), (r, std)
 
 
 def _brute_passage(rows, horizon=20.0):
@@ -128,7 +140,7 @@ def test_scores_do_not_change_under_affine_prices(spark):
 
     def scores(frame):
         return {(r["msg_offset"], r["window"]): r["zscore_price"]
-                for r in scoring.documents_from_frames(frame, moving.aligned_frames(frame)).collect()}
+                for r in scoring.documents_from_ticks(frame).collect()}
 
     base, shifted = scores(df), scores(moved)
     assert base and set(base) == set(shifted)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklens.functions.values import once
+
 MARK = "_whole_message"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
@@ -23,9 +25,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     """``text`` parsed with ``schema``; NULL unless it is one complete JSON object."""
     marked = T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType(), True)])
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":true}}]')), T.ArrayType(marked), _JSON_OPTIONS)
-    # A lambda's argument is computed once, however often it is used.
-    whole = F.transform(F.array(elements), lambda e: F.when((F.size(e) == 2) & F.try_element_at(e, F.lit(2))[MARK], F.try_element_at(e, F.lit(1))))
-    return F.try_element_at(whole, F.lit(1))
+    return once(elements, lambda e: F.when((F.size(e) == 2) & F.try_element_at(e, F.lit(2))[MARK], F.try_element_at(e, F.lit(1))))
 
 
 def with_parsed(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Merging pane summaries into window mean and sample deviation.
 
 A pane summary holds ``n`` (ticks), ``s`` (sum of prices), ``m2`` (sum of squared deviations
-from the pane mean), ``mn`` and ``mx``. A window's statistics are merged from its panes as in
-Chan, Golub and LeVeque (1979): ``M2 = sum(m2_i) + sum((s_i - n_i * mean)^2 / n_i)``, which
-avoids the cancellation of ``sum(x^2) - sum(x)^2 / n``. When all prices in the window are
+from the pane mean), ``mn`` and ``mx``. Part statistics hold ``n``, ``avg_price``, ``m2`` and
+``same`` (all prices are equal); two parts of a window merge as in Chan, Golub and LeVeque (1979),
+which avoids the cancellation of ``sum(x^2) - sum(x)^2 / n``. When all prices in the window are
 equal the mean is that price and the deviation is exactly 0.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PANE_FIELDS = ("idx", "n", "s", "m2", "mn", "mx")
+from ticklens.functions.values import once
 
 
 def pane_summary_aggs(price: Column) -> list[Column]:
@@ -27,40 +27,39 @@ def pane_summary_aggs(price: Column) -> list[Column]:
     ]
 
 
-# Shifted sums are used only when their cancellation error stays below about 1e-12 relative.
-FAST_PATH_MARGIN = 1e-4
-
-
-def exact_std(panes: Column, since_idx: Column) -> Column:
-    """Sample deviation merged exactly from the pane summaries with idx >= ``since_idx``."""
-    inside = F.filter(panes, lambda p: p["idx"] >= since_idx)
-    n = F.aggregate(inside, F.lit(0).cast("long"), lambda acc, p: acc + p["n"])
-    s = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p["s"])
-    m2 = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + p["m2"])
-    mean = F.try_divide(s, n)
-    between = F.aggregate(inside, F.lit(0.0), lambda acc, p: acc + F.pow(p["s"] - p["n"] * mean, 2) / p["n"])
-    return F.sqrt((m2 + between) / (n - 1))
-
-
-def frame_stats(n: Column, r1: Column, r2: Column, q: Column, mn: Column, mx: Column, shift: Column,
-                panes: Column, since_idx: Column) -> Column:
-    """Struct(n, avg_price, std_price) from frame sums of shifted pane moments.
-
-    ``r1 = sum(s_i - n_i K)`` and ``r2 = sum((s_i - n_i K)^2 / n_i)`` for a shift ``K`` fixed
-    per partition, ``q = sum(m2_i)``. Then ``M2 = q + r2 - r1^2 / n``; when that cancels badly
-    (tiny spread next to the distance from ``K``) the deviation is merged exactly from the
-    pane array instead. Equal prices give exactly 0, one tick NULL.
-    """
-    n = F.coalesce(n, F.lit(0).cast("long"))
-    mean = shift + F.try_divide(r1, n)
-    m2 = q + r2 - F.try_divide(r1 * r1, n)
-    fast_ok = m2 >= F.lit(FAST_PATH_MARGIN) * r2
-    constant = mn == mx
-    avg = F.when(n == 0, F.lit(None).cast("double")).when(constant, mn).otherwise(mean)
-    std = (
-        F.when(n <= 1, F.lit(None).cast("double"))
-        .when(constant, F.lit(0.0))
-        .when(fast_ok, F.sqrt(m2 / (n - 1)))
-        .otherwise(exact_std(panes, since_idx))
+def part(n: Column, avg: Column, m2: Column, same: Column) -> Column:
+    return F.struct(n.alias("n"), avg.alias("avg_price"), m2.alias("m2"), same.alias("same"))
+
+
+def merged_panes(panes: Column) -> Column:
+    """The part statistics of an array of pane summaries; NULL for an empty one."""
+    add = lambda field, kind="double": F.aggregate(panes, F.lit(0).cast(kind), lambda acc, p: acc + p[field])
+    sums = F.struct(
+        add("n", "long").alias("n"),
+        add("s").alias("s"),
+        add("m2").alias("m2"),
+        F.array_min(F.transform(panes, lambda p: p["mn"])).alias("mn"),
+        F.array_max(F.transform(panes, lambda p: p["mx"])).alias("mx"),
     )
-    return F.struct(n.alias("n"), avg.alias("avg_price"), std.alias("std_price"))
+
+    def merge(t: Column) -> Column:
+        apart = F.aggregate(panes, F.lit(0.0), lambda acc, p: acc + F.pow(p["s"] - p["n"] * (t["s"] / t["n"]), 2) / p["n"])
+        same = t["mn"] == t["mx"]
+        return F.when(t["n"] > 0, part(t["n"], F.when(same, t["mn"]).otherwise(t["s"] / t["n"]), t["m2"] + apart, same))
+
+    return once(sums, merge)
+
+
+def merged_parts(a: Column, b: Column) -> Column:
+    """The statistics of two parts of a window together; a NULL part is empty."""
+    n = a["n"] + b["n"]
+    same = a["same"] & b["same"] & (a["avg_price"] == b["avg_price"])
+    mean = F.when(same, a["avg_price"]).otherwise((a["n"] * a["avg_price"] + b["n"] * b["avg_price"]) / n)
+    m2 = a["m2"] + b["m2"] + F.pow(a["avg_price"] - b["avg_price"], 2) * a["n"] * b["n"] / n
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(part(n, mean, m2, same))
+
+
+def finished(window: Column, p: Column) -> Column:
+    """Struct(window, n, avg_price, std_price): equal prices deviate by exactly 0, one tick has no deviation."""
+    std = F.when(p["n"] > 1, F.when(p["same"], F.lit(0.0)).otherwise(F.sqrt(p["m2"] / (p["n"] - 1))))
+    return F.struct(window.alias("window"), F.coalesce(p["n"], F.lit(0).cast("long")).alias("n"), p["avg_price"].alias("avg_price"), std.alias("std_price"))

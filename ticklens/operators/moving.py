@@ -12,11 +12,11 @@ Plan, chosen for scale:
    previous block copied in as context, so no window partition grows with history.
 3. Each pane emits the window ends that follow it up to the next pane (at most the longest
    output horizon), so the grid of ends is generated once, without a self-join.
-4. Per horizon, built-in sliding frame sums of shifted pane moments give the mean and M2 in
-   generated code. Where those sums would cancel badly (a spread tiny next to the shift), the
-   deviation is merged exactly from an array of the last hour's pane summaries (at most 360)
-   instead (see ``functions.stats``). This replaces six sliding aggregates over ticks and
-   their five joins.
+4. Running totals of pane moments are kept in time order. A window is the difference between the
+   totals before its end and before its start, so every horizon costs the same. The totals are
+   split so that their differences lose nothing (see ``_totals``).
+5. Where the moments of a window cancel (a spread tiny next to the distance from the block's least price),
+   its panes are merged instead. Only the neighbourhood of such windows collects panes.
 """
 
 from __future__ import annotations
@@ -26,11 +26,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklens.functions.stats import frame_stats, pane_summary_aggs
+from ticklens.functions.stats import finished, merged_panes, pane_summary_aggs, part
 from ticklens.functions.times import grid_index, grid_time, iso_seconds
+from ticklens.functions.values import once
 from ticklens.settings import HORIZONS, SLIDE_SECONDS, UNDEFINED_SENTINEL, WARNING_PREFIX
 
 DEFAULT_BLOCK_PANES = 8640  # one day of 10 s panes per window partition
+PANE_VALUES = ("n", "s", "m2", "mn", "mx")
+
+# A window's M2 is taken from moments only where at least this part of them is left after cancelling.
+LEAST_LEFT = 1e-5
 
 
 def pane_summaries(ticks: DataFrame, pane_seconds: int = SLIDE_SECONDS, boundary_ticks: bool = False) -> DataFrame:
@@ -73,141 +78,169 @@ def pane_frames(
     block_panes: int = DEFAULT_BLOCK_PANES,
     with_boundary_ticks: bool = False,
 ) -> DataFrame:
-    """One row per (symbol, window end) that may hold a tick, with a stats struct per horizon.
+    """One row per (symbol, window end) that may hold a tick, with the statistics of each horizon.
 
     ``panes`` has the columns of :func:`pane_summaries`, one row per symbol and pane.
 
     ``emit_seconds`` bounds how far after a pane ends are generated and kept: the shortest
     horizon for aligned records, the longest for every non-empty window. Every row returned
-    has a tick within ``emit_seconds`` before its end. Columns: symbol, window_end, and one
-    struct column per label with n, avg_price, std_price.
+    has a tick within ``emit_seconds`` before its end. Columns: symbol, window_end and ``windows``, an
+    array in horizon order of window (the label), n, avg_price and std_price.
     """
+    carry = ["boundary_ticks"] if with_boundary_ticks else []
+    ends = ends_after(panes, horizons, emit_seconds, pane_seconds, block_panes, carry)
+    return finished_frames(window_parts(ends, horizons, pane_seconds), pane_seconds, [F.col(c).alias("ticks_at_end") for c in carry])
+
+
+def frames_at(panes: DataFrame, ends: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS, pane_seconds: int = SLIDE_SECONDS, block_panes: int = DEFAULT_BLOCK_PANES) -> DataFrame:
+    """``ends`` (symbol, window_end and more) with ``windows`` from ``panes``; no other end is computed."""
+    more = [c for c in ends.columns if c not in ("symbol", "window_end")]
     longest = max(_panes_in(w, pane_seconds) for _, w in horizons)
-    emit = _panes_in(emit_seconds, pane_seconds) if emit_seconds else longest
+    idx = grid_index("window_end", pane_seconds)
+    wanted = ends.select("symbol", idx.alias("idx"), _block(idx, block_panes).alias("block"), F.lit(True).alias("wanted"), *more)
+    known = panes.select("symbol", F.col("pane").alias("idx"), F.explode(_blocks(F.col("pane"), longest, block_panes)).alias("block"), F.lit(False).alias("wanted"), _summary().alias("summary"))
+    rows = known.unionByName(wanted, allowMissingColumns=True)
+    return finished_frames(window_parts(rows, horizons, pane_seconds), pane_seconds, more)
+
+
+def finished_frames(parts: DataFrame, pane_seconds: int = SLIDE_SECONDS, more: Sequence[Column | str] = ()) -> DataFrame:
+    """symbol, window_end and ``windows`` of ends with part statistics (see :func:`window_parts`)."""
+    windows = F.transform("parts", lambda p: finished(p["window"], p["part"])).alias("windows")
+    return parts.select("symbol", grid_time(F.col("idx"), pane_seconds).alias("window_end"), windows, *more)
+
+
+def _block(pane: Column, block_panes: int) -> Column:
+    return F.floor(pane / F.lit(block_panes)).cast("long")
+
+
+def _blocks(pane: Column, longest: int, block_panes: int) -> Column:
+    """A pane's block, and the next one too if the pane belongs to the last hour before it."""
     if block_panes <= longest:
         raise ValueError("a block must be longer than the longest horizon")
+    block = _block(pane, block_panes)
+    return F.when(F.pmod(pane, F.lit(block_panes)) >= block_panes - longest, F.array(block, block + 1)).otherwise(F.array(block))
 
-    carry = ["boundary_ticks"] if with_boundary_ticks else []
-    block = F.floor(F.col("pane") / F.lit(block_panes)).cast("long")
-    # The last hour of each block is also sent to the next block to feed its first frames.
-    in_tail = F.pmod(F.col("pane"), F.lit(block_panes)) >= block_panes - longest
-    blocks = F.when(in_tail, F.array(block, block + 1)).otherwise(F.array(block))
-    by_block = Window.partitionBy("symbol", "block")
-    next_pane = F.col("next_pane")
-    last_end = F.least(F.col("pane") + emit, F.coalesce(next_pane - 1, F.col("pane") + emit))
-    summary = F.struct(F.col("pane").alias("idx"), *[F.col(c) for c in ("n", "s", "m2", "mn", "mx")])
-    rows = (
-        panes.select("symbol", "pane", summary.alias("_summary"), *carry, F.explode(blocks).alias("block"))
-        .withColumn("next_pane", F.lead("pane").over(by_block.orderBy("pane")))
-        .select(
-            "symbol",
-            "block",
-            "_summary",
-            *carry,
-            F.posexplode(F.sequence(F.col("pane"), last_end)).alias("offset", "idx"),
-        )
-        # Rows outside the block's own range only feed frames (carried panes) or belong to
-        # the next block (ends past its start), which generates them itself.
-        .withColumn("context", F.floor(F.col("idx") / F.lit(block_panes)).cast("long") != F.col("block"))
-        .where((F.col("offset") == 0) | ~F.col("context"))
-        .select(
-            "symbol",
-            "block",
-            "context",
-            "idx",
-            F.when(F.col("offset") == 0, F.col("_summary")).alias("summary"),
-            *[F.when(F.col("offset") == 0, F.col(c)).alias("ticks_at_end") for c in carry],
-        )
-    )
-    # Shift K: one price per (symbol, block), so every frame sum within the block shares it.
-    rows = rows.withColumn("_k", F.min("summary.mn").over(by_block)).select(
-        "symbol",
-        "block",
-        "context",
-        "idx",
-        "summary",
-        *(["ticks_at_end"] if with_boundary_ticks else []),
-        "_k",
-        F.col("summary.n").alias("_n"),
-        (F.col("summary.s") - F.col("summary.n") * F.col("_k")).alias("_r1"),
-        (F.pow(F.col("summary.s") - F.col("summary.n") * F.col("_k"), 2) / F.col("summary.n")).alias("_r2"),
-        F.col("summary.m2").alias("_q"),
-        F.col("summary.mn").alias("_mn"),
-        F.col("summary.mx").alias("_mx"),
-    )
-    ordered = by_block.orderBy("idx")
-    frame = ordered.rangeBetween(-longest, -1)
-    framed = rows.withColumn("_panes", F.collect_list("summary").over(frame))
-    for label, seconds in horizons:
-        k = _panes_in(seconds, pane_seconds)
-        w = ordered.rangeBetween(-k, -1)
-        framed = framed.withColumn(
-            label,
-            F.struct(
-                F.sum("_n").over(w).alias("n"),
-                F.sum("_r1").over(w).alias("r1"),
-                F.sum("_r2").over(w).alias("r2"),
-                F.sum("_q").over(w).alias("q"),
-                F.min("_mn").over(w).alias("mn"),
-                F.max("_mx").over(w).alias("mx"),
-            ),
-        )
-    framed = framed.where(~F.col("context"))
-    # Only ends with a pane within the emitting horizon are wanted; panes are collected in idx
-    # order, so the last one tells, cheaply and before any statistics are merged.
-    framed = framed.where(F.try_element_at(F.col("_panes"), F.lit(-1))["idx"] >= F.col("idx") - emit)
-    stats = []
-    for label, seconds in horizons:
-        t = F.col(f"`{label}`")
-        stats.append(
-            frame_stats(
-                t["n"], t["r1"], t["r2"], t["q"], t["mn"], t["mx"], F.col("_k"),
-                F.col("_panes"), F.col("idx") - _panes_in(seconds, pane_seconds),
-            ).alias(label)
-        )
-    extra = ["ticks_at_end"] if with_boundary_ticks else []
-    return framed.select(
-        "symbol",
-        grid_time(F.col("idx"), pane_seconds).alias("window_end"),
-        *stats,
-        *extra,
+
+def _summary() -> Column:
+    """What a pane holds, NULL if it holds no tick that counts."""
+    return F.when(F.col("n") > 0, F.struct(F.col("pane").alias("idx"), *PANE_VALUES))
+
+
+def ends_after(panes: DataFrame, horizons: Sequence[tuple[str, int]], emit_seconds: int | None, pane_seconds: int = SLIDE_SECONDS, block_panes: int = DEFAULT_BLOCK_PANES, carry: Sequence[str] = ()) -> DataFrame:
+    """The panes of each symbol and block in one table with the window ends that follow them.
+
+    Columns: symbol, block, idx, ``summary`` of the pane that starts there, if any, ``wanted`` (the row is a
+    window end of this block with a pane within ``emit_seconds`` before it), and ``carry`` of that pane.
+    """
+    longest = max(_panes_in(w, pane_seconds) for _, w in horizons)
+    emit = _panes_in(emit_seconds, pane_seconds) if emit_seconds else longest
+    ordered = Window.partitionBy("symbol", "block").orderBy("pane")
+    last_end = F.least(F.col("pane") + emit, F.coalesce(F.col("next_pane") - 1, F.col("pane") + emit))
+    own = _block(F.col("idx"), block_panes) == F.col("block")
+    first = F.col("offset") == 0
+    return (
+        panes.select("symbol", "pane", _summary().alias("summary"), *carry, F.explode(_blocks(F.col("pane"), longest, block_panes)).alias("block"))
+        .withColumns({"next_pane": F.lead("pane").over(ordered), "before": F.lag("pane").over(ordered)})
+        .select("symbol", "block", "summary", "before", *carry, F.posexplode(F.sequence(F.col("pane"), last_end)).alias("offset", "idx"))
+        # Rows outside the block's own range feed later windows (carried panes) or belong to the
+        # next block (ends past its start), which generates them itself.
+        .where(first | own)
+        .select("symbol", "block", "idx", F.when(first, F.col("summary")).alias("summary"), (own & (~first | F.coalesce(F.col("idx") - F.col("before") <= emit, F.lit(False)))).alias("wanted"), *[F.when(first, F.col(c)).alias(c) for c in carry])
     )
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``total``: at each pane, the moments of all panes of its block so far.
+
+    Moments are taken about the block's least price ``least``. Each is split into a part on a grid so coarse
+    that its totals are exact, and a rest so small that its rounding doesn't matter; differences
+    of totals are then as exact as sums over the window alone. ``alike`` counts the latest ticks of one price.
+    """
+    block = Window.partitionBy("symbol", "block")
+    ordered = block.orderBy("idx")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    n, low, high = F.col("summary.n"), F.col("summary.mn"), F.col("summary.mx")
+    rows = rows.withColumns({"least": F.min(low).over(block), "reach": F.max(high).over(block) - F.min(low).over(block), "ticks": F.sum(n).over(block), "within": F.sum("summary.m2").over(block)})
+    apart = F.col("summary.s") - n * F.col("least")
+    moments = {
+        "r1": (apart, F.col("ticks") * F.col("reach")),
+        "r2": (apart * apart / n, F.col("ticks") * F.col("reach") * F.col("reach")),
+        "q": (F.col("summary.m2"), F.col("within")),
+    }
+    split = {}
+    for name, (value, bound) in moments.items():
+        coarse = (value + bound * 4) - bound * 4
+        split |= {f"{name}_coarse": F.sum(coarse).over(so_far), f"{name}_rest": F.sum(value - coarse).over(so_far)}
+    previous = F.last(F.when(n.isNotNull(), F.struct(low.alias("low"), high.alias("high"))), True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumns(split | {"n": F.sum(n).over(so_far), "previous": previous})
+    goes_on = (low == high) & (F.col("previous.low") == low) & (F.col("previous.high") == low)
+    start = F.when(n.isNotNull() & ~F.coalesce(goes_on, F.lit(False)), F.col("n") - F.when(low == high, n).otherwise(0))
+    alike = (F.col("n") - F.last(start, True).over(so_far)).alias("alike")
+    total = F.when(n.isNotNull(), F.struct("n", *split, alike, high.alias("price")))
+    return rows.withColumn("total", total).drop("reach", "ticks", "within", "previous", "n", *split)
+
+
+def window_parts(rows: DataFrame, horizons: Sequence[tuple[str, int]], pane_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """The wanted ends of ``rows`` (see :func:`ends_after`) with ``parts``: the part statistics of each horizon.
+
+    An entry has window (the label), panes (its length) and part (see ``functions.stats``), NULL without a tick.
+    """
+    given = [c for c in rows.columns if c not in ("summary", "wanted")]
+    ordered = Window.partitionBy("symbol", "block").orderBy("idx")
+    before = lambda panes: F.last("total", True).over(ordered.rangeBetween(Window.unboundedPreceding, -panes - 1))
+    spans = [(label, _panes_in(seconds, pane_seconds)) for label, seconds in horizons]
+    rows = _totals(rows).withColumns({"end": before(0)} | {f"before {label}": before(k) for label, k in spans})
+    starts = F.array(*[F.struct(F.lit(label).alias("window"), F.lit(k).alias("panes"), F.col(f"`before {label}`").alias("start")) for label, k in spans])
+
+    def moments(s: Column) -> Column:
+        less = lambda name: F.col("end")[name] - F.coalesce(s["start"][name], F.lit(0))
+        return F.struct(s["window"].alias("window"), s["panes"].alias("panes"), F.nullif(less("n"), F.lit(0)).alias("n"), *[(less(f"{m}_coarse") + less(f"{m}_rest")).alias(m) for m in ("r1", "r2", "q")])
+
+    def statistics(m: Column) -> Column:
+        same = m["n"] <= F.col("end.alike")
+        m2 = m["q"] + m["r2"] - m["r1"] * m["r1"] / m["n"]
+        found = part(m["n"], F.when(same, F.col("end.price")).otherwise(F.col("least") + m["r1"] / m["n"]), m2, same)
+        sure = same | (m2 >= m["r2"] * LEAST_LEFT)
+        return F.struct(m["window"].alias("window"), m["panes"].alias("panes"), F.when(m["n"].isNotNull(), found).alias("part"), F.coalesce(sure, F.lit(True)).alias("sure"))
+
+    parts = F.transform(F.transform(starts, moments), statistics)
+    return _merged_where_unsure(rows.select(*given, "summary", "wanted", F.when(F.col("wanted"), parts).alias("parts")), max(k for _, k in spans)).select(*given, "parts")
+
+
+def _merged_where_unsure(rows: DataFrame, longest: int) -> DataFrame:
+    """The wanted ends, with the parts whose moments cancel merged from their panes.
+
+    Rows further from any such end than the longest horizon are partitions of their own there, so they collect nothing.
+    """
+    unsure = F.when(F.exists("parts", lambda p: ~p["sure"]), F.col("idx"))
+    later = Window.partitionBy("symbol", "block").orderBy(F.desc("idx")).rangeBetween(Window.unboundedPreceding, 0)
+    alone = F.when(F.coalesce(F.col("next_unsure") - F.col("idx") > longest, F.lit(True)), F.col("idx"))
+    near = Window.partitionBy("symbol", "block", "alone").orderBy("idx").rangeBetween(-longest, -1)
+    rows = rows.withColumn("next_unsure", F.last(unsure, True).over(later)).withColumn("alone", alone)
+    rows = rows.withColumn("near", F.collect_list("summary").over(near)).where("wanted")
+
+    def merged(p: Column) -> Column:
+        panes = F.filter("near", lambda pane: pane["idx"] >= F.col("idx") - p["panes"])
+        return F.struct(p["window"].alias("window"), p["panes"].alias("panes"), F.when(p["sure"], p["part"]).otherwise(once(panes, merged_panes)).alias("part"))
+
+    return rows.withColumn("parts", F.transform("parts", merged))
+
+
 def moving_stats_30s(ticks: DataFrame) -> DataFrame:
     """symbol, window_end, n, avg_price, std_price of the 30 s horizon where it holds a tick."""
     frames = horizon_frames(ticks, horizons=HORIZONS[:1], emit_seconds=HORIZONS[0][1])
-    label = HORIZONS[0][0]
-    return frames.select(
-        "symbol",
-        "window_end",
-        F.col(f"`{label}`.n").alias("n"),
-        F.col(f"`{label}`.avg_price").alias("avg_price"),
-        F.col(f"`{label}`.std_price").alias("std_price"),
-    )
+    return _long_form(frames).drop("window")
 
 
-def _long_form(frames: DataFrame, horizons: Sequence[tuple[str, int]]) -> DataFrame:
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("window"),
-                F.col(f"`{label}`.n").alias("n"),
-                F.col(f"`{label}`.avg_price").alias("avg_price"),
-                F.col(f"`{label}`.std_price").alias("std_price"),
-            )
-            for label, _ in horizons
-        ]
-    )
+def _long_form(frames: DataFrame) -> DataFrame:
     # inline_outer: the array is never empty, and unlike inline it gets no inferred size filter,
     # which the optimizer would push below the merges and so evaluate them twice.
-    return frames.select("symbol", "window_end", F.inline_outer(entries))
+    return frames.select("symbol", "window_end", F.inline_outer("windows"))
 
 
 def moving_stats_all_horizons(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:
     """Long form (symbol, window_end, window, n, avg_price, std_price) of every non-empty window."""
-    frames = horizon_frames(ticks, horizons=horizons)
-    return _long_form(frames, horizons).where(F.col("n") > 0)
+    return _long_form(horizon_frames(ticks, horizons=horizons)).where(F.col("n") > 0)
 
 
 def aligned_frames(
@@ -224,18 +257,17 @@ def aligned_frames(
 
 def moving_stats_aligned(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:
     """Long form of the aligned ends: exactly one row per horizon, NULL deviation for one tick."""
-    return _long_form(aligned_frames(ticks, horizons), horizons)
+    return _long_form(aligned_frames(ticks, horizons))
 
 
-def wire_entry(label: str) -> Column:
+def wire_entry(entry: Column) -> Column:
     """One published horizon entry: -1.0 and a warning where a statistic is undefined."""
-    stats = F.col(f"`{label}`")
-    missing = stats["avg_price"].isNull() | stats["std_price"].isNull()
+    missing = entry["avg_price"].isNull() | entry["std_price"].isNull()
     return F.struct(
-        F.lit(label).alias("window"),
-        F.coalesce(stats["avg_price"], F.lit(UNDEFINED_SENTINEL)).alias("avg_price"),
-        F.coalesce(stats["std_price"], F.lit(UNDEFINED_SENTINEL)).alias("std_price"),
-        F.when(missing, F.lit(WARNING_PREFIX + label)).alias("warning"),
+        entry["window"].alias("window"),
+        F.coalesce(entry["avg_price"], F.lit(UNDEFINED_SENTINEL)).alias("avg_price"),
+        F.coalesce(entry["std_price"], F.lit(UNDEFINED_SENTINEL)).alias("std_price"),
+        F.when(missing, F.concat(F.lit(WARNING_PREFIX), entry["window"])).alias("warning"),
     )
 
 
@@ -244,16 +276,12 @@ def moving_records(ticks: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZ
 
     An undefined statistic is written as -1.0 with a warning naming the horizon.
     """
-    return records_of(aligned_frames(ticks, horizons), horizons)
+    return records_of(aligned_frames(ticks, horizons))
 
 
-def records_of(frames: DataFrame, horizons: Sequence[tuple[str, int]] = HORIZONS) -> DataFrame:
+def records_of(frames: DataFrame) -> DataFrame:
     """Aligned frames in the published form."""
-    return frames.select(
-        "symbol",
-        iso_seconds("window_end").alias("timestamp"),
-        F.array(*[wire_entry(label) for label, _ in horizons]).alias("windows"),
-    )
+    return frames.select("symbol", iso_seconds("window_end").alias("timestamp"), F.transform("windows", wire_entry).alias("windows"))
 
 
 def in_time_range(ticks: DataFrame, start=None, end=None) -> DataFrame:
