@@ -155,7 +155,7 @@ def test_byte_pairs_match_the_library(spark, texts):
 def test_token_files_round_trip(spark, texts, tmp_path):
     definition = _tokenizer("word_bpe_49k.json")
     token_files.write_tokens(_docs(spark, texts), definition, 2, str(tmp_path / "t"))
-    rows = token_files.with_starts(token_files.read_tokens(spark, str(tmp_path / "t"), definition)).orderBy("start").collect()
+    rows = token_files.with_starts(token_files.read_tokens(spark, str(tmp_path / "t"), definition), token_files.shard_starts(spark, str(tmp_path / "t"))).orderBy("start").collect()
     order = [5, *(i for i in range(len(texts)) if i != 5)]
     whole, start = Tokenizer.from_str(definition), 0
     for i, row in zip(order, rows, strict=True):

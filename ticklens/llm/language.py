@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticklens.llm.storage import spread_sample
 from ticklens.llm.text import added, lower_ascii, slices, utf8, with_columns
@@ -25,8 +26,8 @@ from ticklens.llm.text import added, lower_ascii, slices, utf8, with_columns
 BLOCK = 1024
 UNKNOWN = "und"
 
-#: Bounds of the labelled sample a model learns from: texts per language and bytes of them.
-SAMPLE_TEXTS = 96
+#: Bounds of the labelled sample a model learns from: texts per language and in all, and bytes of a language's texts.
+SAMPLE_TEXTS, SAMPLE_IN_ALL = 24, 4800
 AUTOMATON_BYTES = 40_000
 BASELINE_BYTES = 40_000
 
@@ -126,15 +127,16 @@ class LanguageModel:
 def learn(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model of the languages named in ``lang_col``; rows without text or language are skipped.
 
-    Learns from at most SAMPLE_TEXTS texts a language, spread over the corpus.
+    Learns from at most SAMPLE_TEXTS texts a language, spread over the corpus and in random order. Without any
+    labelled text there is no language, and every text gets UNKNOWN.
     """
     labelled = documents.select(id_col, text_col, lang_col).dropna()
-    rows = spread_sample(labelled, [lang_col], id_col, SAMPLE_TEXTS).selectExpr(lang_col, f"substring({text_col}, 1, 4000)", id_col)
+    rows = spread_sample(labelled, [lang_col], id_col, SAMPLE_TEXTS, SAMPLE_IN_ALL).select(lang_col, text_col, F.xxhash64(id_col, text_col))
     texts: dict[str, list[bytes]] = {}
     for lang, text, _ in sorted(rows.distinct().collect(), key=lambda r: (r[0], r[2], r[1])):
         texts.setdefault(lang, []).append(text.encode())
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        texts = {UNKNOWN: [b""]}
     joined = {k: np.frombuffer(b"\n".join(v) or b"\n", np.uint8) for k, v in sorted(texts.items())}
     lowered = {k: plain(v, np.array([0, len(v)]))[0] for k, v in joined.items()}
     lowered = {k: v if len(v) else np.array([32], np.uint8) for k, v in lowered.items()}

@@ -30,6 +30,8 @@ from ticklens.llm.text import PrefixHashes, added, slices, utf8, with_columns
 
 LENGTH = 200
 GRAM = 64
+#: Bytes of texts that are scanned at once; some ten numbers of eight bytes are held for each.
+SCAN_BYTES = 1 << 18
 #: Bytes of stretches that one task sorts.
 TASK_BYTES = 4 << 20
 LONG = pa.int64()
@@ -87,7 +89,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 def _stretch_rows(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SCAN_BYTES):
                 text, first, windows, gram, content, again = stretches(*utf8(part.column("text")))
                 key = part.column("key").to_numpy()[text]
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(first, pa.int32()), pa.array(windows, pa.int32()), pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(again)], names=["key", "first", "windows", "gram", "content", "again"])

@@ -36,7 +36,7 @@ def tokenized_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, definition = new_folder(spark, "tokens"), vocabulary("word_bpe_49k.json")
     token_files.write_tokens(table(spark, sf_dir, "documents"), definition, END_OF_TEXT, folder)
     read = token_files.read_tokens(spark, folder, definition).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return token_files.with_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.with_starts(read, token_files.shard_starts(spark, folder)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

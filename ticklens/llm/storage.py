@@ -39,13 +39,17 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
 
 
-def spread_sample(df: DataFrame, groups: list[str], key: str, per_group: int) -> DataFrame:
+def spread_sample(df: DataFrame, groups: list[str], key: str, per_group: int, in_all: int | None = None) -> DataFrame:
     """At most ``per_group`` rows from each group, spread evenly by a hash of ``key``.
 
+    With ``in_all``, many groups share that number of rows, but each has one at least.
+
     The rows of a group fall into ``per_group`` cells and the least hash of each cell is taken,
     so the choice doesn't depend on partitions, and no group is gathered or sorted.
     """
     mark = F.xxhash64(F.lit("sample"), key)
+    if in_all:
+        per_group = max(1, min(per_group, in_all // max(1, df.select(*groups).distinct().count())))
     cells = df.groupBy(*groups, F.pmod(mark, F.lit(per_group))).agg(F.min(mark).alias("mark"))
     marks = [row.mark for row in cells.select("mark").collect()]
     return df.where(mark.isin(marks)).withColumn("_mark", mark).dropDuplicates(["_mark"]).drop("_mark")

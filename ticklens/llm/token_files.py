@@ -25,17 +25,19 @@ import pyarrow as pa
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticklens.llm.storage import read_raw, spread_sample, write_raw
-from ticklens.llm.text import slices
+from ticklens.llm.storage import read_raw, spread_sample, stored, write_raw
+from ticklens.llm.text import PrefixHashes, byte_class, slices, utf8, word_spans
 
 MAGIC = b"TKS1"
+EMPTY_SUMS = pa.RecordBatch.from_pydict({name: pa.array([], pa.int64()) for name in ("partition", "shard", "sum")})
 HEADER = "<4s4q"
 #: The dictionary learns from at most this many documents of at most this many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 6000, 64 << 10
+NOT_BLANK = byte_class((0x09, 0x0D), (0x20, 0x20))
 #: Distinct words that a task remembers.
 REMEMBERED = 1_500_000
 #: How the tokenizer must normalise and split texts so that words can be encoded on their own.
@@ -46,8 +48,8 @@ class WordEncoder:
     """A tokenizer that encodes each distinct word of a task once.
 
     Where the tokenizer drops white space and never joins what it separates, a text's ids are
-    its words' ids in order. Other tokenizers, and texts with special tokens written out, get whole
-    texts.
+    its words' ids in order. Words are known by a 64-bit hash of their bytes, and the ids of a whole slice of
+    texts are gathered at once. Other tokenizers, and texts with special tokens written out, get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -61,42 +63,64 @@ class WordEncoder:
             content["normalizer"] = None
             content["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
             self.plain = Tokenizer.from_str(json.dumps(content))
-        self.words: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no words: ``hashes`` in order, and where in ``ids`` those of each word begin and how many they are."""
+        self.hashes, self.begins, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
         self.parts: dict[str, bytes] = {}
 
     def _encoded(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words. Latin ones are cut first, since their pieces recur."""
-        cut, others = {}, []
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of words. Latin ones are cut first, since their pieces recur."""
+        cut: list[tuple[str, ...] | list[str] | None] = []
         for word in words:
-            text = word.decode()
-            if text.isascii() or max(text) < "ƀ":
-                text = text.lower()
-                cut[word] = (text,) if text.isalpha() else self.pieces.findall(text)
+            if word.isascii() or max(word) < "ƀ":
+                word = word.lower()
+                cut.append((word,) if word.isalpha() else self.pieces.findall(word))
             else:
-                others.append(word)
-        fresh = list(set().union(*cut.values()) - self.parts.keys())
+                cut.append(None)
         parts = self.parts
+        fresh = list({piece for pieces in cut if pieces for piece in pieces if piece not in parts})
         parts.update(zip(fresh, self._encoded(self.plain, fresh), strict=True))
-        for word, pieces in cut.items():
-            self.words[word] = parts[pieces[0]] if len(pieces) == 1 else b"".join(map(parts.__getitem__, pieces))
-        self.words.update(zip(others, self._encoded(self.whole, [w.decode() for w in others]), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text as unsigned 32-bit little-endian integers."""
+        others = iter(self._encoded(self.whole, [word for word, pieces in zip(words, cut, strict=True) if pieces is None]))
+        return [next(others) if pieces is None else parts[pieces[0]] if len(pieces) == 1 else b"".join(map(parts.__getitem__, pieces)) for pieces in cut]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self._words(words)
+        counts = np.array([*map(len, found)], np.int64) // 4
+        begins = len(self.ids) + np.cumsum(counts) - counts
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes, self.begins, self.counts = every[order], np.concatenate([self.begins, begins])[order], np.concatenate([self.counts, counts])[order]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text as unsigned 32-bit little-endian integers; a null text has none."""
         if not self.wordwise:
-            return self._encoded(self.whole, texts)
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-            self.parts.clear()
-        apart = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        words = [t.encode().split() for t in texts]
-        self._learn(list(set().union(*words) - self.words.keys()))
-        out = [b"".join(map(self.words.__getitem__, w)) for w in words]
-        for i, ids in zip(apart, self._encoded(self.whole, [texts[i] for i in apart]), strict=True):
-            out[i] = ids
+            return [np.frombuffer(ids, "<u4") for ids in self._encoded(self.whole, [t or "" for t in texts.to_pylist()])]
+        if len(self.hashes) > REMEMBERED:
+            self.forget()
+        data, offsets = utf8(texts)
+        starts, ends = word_spans(data, offsets, NOT_BLANK)
+        if not len(starts):
+            return [np.zeros(0, "<u4")] * len(texts)
+        hashes, first, word = np.unique(PrefixHashes(data).spans(starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        content = data.tobytes()
+        self._learn(hashes[new], [content[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
+        known = np.searchsorted(self.hashes, hashes)[word]
+        counts = self.counts[known]
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(self.begins[known] - upto[:-1], counts) + np.arange(upto[-1])]
+        out = np.split(ids, upto[np.searchsorted(starts, offsets[1:-1])])
+        if any(s.encode() in content for s in self.special):
+            apart = [i for i, t in enumerate(texts.to_pylist()) if t and any(s in t for s in self.special)]
+            for i, found in zip(apart, self._encoded(self.whole, texts.take(pa.array(apart, pa.int64())).to_pylist()), strict=True):
+                out[i] = np.frombuffer(found, "<u4")
         return out
 
 
@@ -118,13 +142,13 @@ def _width(definition: str) -> str:
 def train_dictionary(documents: DataFrame, definition: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> bytes:
     """A zstandard dictionary for serialised id arrays."""
     short = documents.select(id_col, text_col).where(F.length(text_col) <= SAMPLE_CHARS)
-    texts = sorted(r[1] for r in spread_sample(short, [], id_col, SAMPLE_DOCUMENTS).collect())
-    end, width = np.array([end_id], "<u4").tobytes(), _width(definition)
-    samples = [np.frombuffer(ids + end, "<u4").astype(width).tobytes() for ids in _encoder(definition).encode(texts)]
+    texts = sorted(r[1] or "" for r in spread_sample(short, [], id_col, SAMPLE_DOCUMENTS).collect())
+    width = _width(definition)
+    samples = [np.append(ids, end_id).astype(width).tobytes() for ids in _encoder(definition).encode(pa.array(texts, pa.string()))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:  # too little to train on: the samples themselves serve
-        return b"".join(samples)[:DICTIONARY_BYTES] or end
+        return b"".join(samples)[:DICTIONARY_BYTES] or np.array([end_id], "<u4").tobytes()
 
 
 def write_tokens(documents: DataFrame, definition: str, end_id: int, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -137,7 +161,6 @@ def write_tokens(documents: DataFrame, definition: str, end_id: int, folder: str
     write_raw(spark.createDataFrame([(dictionary.hex(),)], "d string"), "d", f"{folder}/dictionary", "\n")
     shared = spark.sparkContext.broadcast((definition, dictionary, _width(definition)))
     mark = _mark(dictionary)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary, width = shared.value
@@ -146,8 +169,8 @@ def write_tokens(documents: DataFrame, definition: str, end_id: int, folder: str
         number = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [np.frombuffer(ids + end, "<u4") for ids in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-                packed = [packer.compress(ids.astype(width).tobytes()) for ids in found]
+                found = [np.append(ids, end_id).astype(width) for ids in encoder.encode(part.column("text"))]
+                packed = [packer.compress(ids.tobytes()) for ids in found]
                 ids = part.column("id")
                 table = np.array([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False), [*map(len, found)], np.cumsum([*map(len, packed)])], "<i8")
                 shard = struct.pack(HEADER, MAGIC, mark, TaskContext.get().partitionId(), number, len(found)) + table.tobytes() + b"".join(packed)
@@ -162,12 +185,12 @@ def _mark(dictionary: bytes) -> int:
     return int.from_bytes(hashlib.sha256(dictionary).digest()[:8], "little", signed=True)
 
 
-def shards(content: bytes, mark: int) -> Iterator[tuple[int, int, np.ndarray, memoryview]]:
+def shards(content: bytes, mark: int | None = None) -> Iterator[tuple[int, int, np.ndarray, memoryview]]:
     """(partition, number, table of documents, compressed ids) of each shard in a file."""
     at = 0
     while at < len(content):
         magic, dictionary, partition, number, n = struct.unpack_from(HEADER, content, at)
-        if magic != MAGIC or dictionary != mark:
+        if magic != MAGIC or mark not in (None, dictionary):
             raise ValueError("not a token file, or written with another dictionary")
         at += struct.calcsize(HEADER)
         table = np.frombuffer(content, "<i8", 4 * n, at).reshape(4, n)
@@ -178,7 +201,7 @@ def shards(content: bytes, mark: int) -> Iterator[tuple[int, int, np.ndarray, me
 
 
 def read_tokens(spark: SparkSession, folder: str, definition: str, only: list[int] | None = None) -> DataFrame:
-    """The documents of token files: doc_id, partition, shard, place, n_tokens, ids (32-bit, binary).
+    """The documents of token files: doc_id, partition, shard, within (ids before it in its shard), n_tokens, ids (32-bit, binary).
 
     With ``only``, other documents than those ids aren't decompressed.
     """
@@ -199,27 +222,35 @@ def read_tokens(spark: SparkSession, folder: str, definition: str, only: list[in
                             "doc_id": pa.array(ids[rows], pa.int64(), mask=nulls[rows] > 0),
                             "partition": np.full(len(rows), partition),
                             "shard": np.full(len(rows), number),
-                            "place": rows,
+                            "within": (np.cumsum(counts) - counts)[rows],
                             "n_tokens": counts[rows],
                             "ids": pa.array(tokens, pa.binary()),
                         }
                     )
 
-    return read_raw(spark, f"{folder}/shards").select("content").mapInArrow(run, "doc_id long, partition long, shard long, place long, n_tokens long, ids binary")
+    return read_raw(spark, f"{folder}/shards").select("content").mapInArrow(run, "doc_id long, partition long, shard long, within long, n_tokens long, ids binary")
 
 
-def with_starts(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with ``start``: how many ids stand before each document in the whole corpus.
+def shard_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """(partition, shard, begin): how many ids stand before each shard in the whole corpus, from the shards' headers.
 
     Partitions are summed up first; the running total over all of them has one row each.
     """
-    from pyspark.sql import Window
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                rows = [(partition, number, int(table[2].sum())) for partition, number, table, _ in shards(content.as_py())]
+                yield pa.RecordBatch.from_pydict(dict(zip(("partition", "shard", "sum"), map(pa.array, zip(*rows, strict=True)), strict=True))) if rows else EMPTY_SUMS
+
+    sums = stored(read_raw(spark, f"{folder}/shards").select("content").mapInArrow(run, "partition long, shard long, sum long"), "shard_sums")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    sums = tokens.groupBy("partition", "shard").agg(F.sum("n_tokens").alias("sum"))
     inside = sums.withColumn("inside", F.coalesce(F.sum("sum").over(before.partitionBy("partition").orderBy("shard")), F.lit(0)))
     totals = sums.groupBy("partition").agg(F.sum("sum").alias("sum"))
     offsets = totals.select("partition", F.coalesce(F.sum("sum").over(before.orderBy("partition")), F.lit(0)).alias("offset"))
-    begins = inside.join(offsets, "partition").select("partition", "shard", (F.col("inside") + F.col("offset")).alias("begin"))
-    within = F.coalesce(F.sum("n_tokens").over(before.partitionBy("partition", "shard").orderBy("place")), F.lit(0))
-    return tokens.withColumn("within", within).join(begins, ["partition", "shard"]).withColumn("start", F.col("begin") + F.col("within"))
+    return inside.join(offsets, "partition").select("partition", "shard", (F.col("inside") + F.col("offset")).alias("begin"))
+
+
+def with_starts(tokens: DataFrame, starts: DataFrame) -> DataFrame:
+    """``tokens`` with ``start``: how many ids stand before each document in the whole corpus."""
+    return tokens.join(starts, ["partition", "shard"]).withColumn("start", F.col("begin") + F.col("within"))
