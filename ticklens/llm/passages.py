@@ -33,7 +33,7 @@ GRAM = 64
 #: Bytes of texts that are scanned at once; some ten numbers of eight bytes are held for each.
 SCAN_BYTES = 1 << 18
 #: Bytes of stretches that one task sorts.
-TASK_BYTES = 4 << 20
+TASK_BYTES = 2 << 20
 LONG = pa.int64()
 
 
@@ -154,10 +154,8 @@ def repeated_windows(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, anc
     """
     hashes = PrefixHashes(data)
     order = Suffixes(data, hashes, anchors, ends).order()
-    words = np.zeros(len(data), np.uint64)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    for k in range(8):
-        words |= padded[k : k + len(data)] << np.uint64(8 * k)
+    # The eight bytes from each place on, as overlapping views of the same memory.
+    words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
     found = np.zeros(len(data), bool)
     partner = np.full(len(anchors), -1)
     for back in range(LENGTH - GRAM + 1):
@@ -192,7 +190,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     ends = np.cumsum([*map(len, parts)])
     begins = ends - [*map(len, parts)]
     hashes = PrefixHashes(data).windows(GRAM).view(np.int64)
-    at = np.flatnonzero(hashes == grams[np.searchsorted(ends, np.arange(len(hashes)), "right")])
+    at = np.flatnonzero(hashes == np.repeat(grams, np.diff(ends, prepend=0))[: len(hashes)])
+    del hashes
     owner = np.searchsorted(ends, at, "right")
     inside = at + GRAM <= ends[owner]
     at, owner = at[inside], owner[inside]
@@ -206,9 +205,9 @@ def _cut_out(texts: DataFrame) -> DataFrame:
     """(gram, content, size, bytes) of the stretches that ``wanted`` lists for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.encode() for t in batch.column("text").to_pylist()]
-            rows = [(w["gram"], w["content"], t[w["first"] : w["first"] + w["windows"] + LENGTH - 1]) for t, wanted in zip(texts, batch.column("wanted").to_pylist(), strict=True) for w in wanted]
+        for part in (part for batch in batches for part in slices(batch)):
+            texts = [t.encode() for t in part.column("text").to_pylist()]
+            rows = [(w["gram"], w["content"], t[w["first"] : w["first"] + w["windows"] + LENGTH - 1]) for t, wanted in zip(texts, part.column("wanted").to_pylist(), strict=True) for w in wanted]
             grams, contents, parts = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(grams, LONG), pa.array(contents, LONG), pa.array([*map(len, parts)], LONG), pa.array(parts, pa.binary())], names=["gram", "content", "size", "bytes"])
 
@@ -249,7 +248,7 @@ def remove_repeats(documents: DataFrame, text_col: str = "text") -> DataFrame:
     marked = join_small(frame.withColumn("_key", key), spans, "_key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, text_col)):
             rows = []
             for text, spans in zip(batch.column(text_col).to_pylist(), batch.column("_spans").to_pylist(), strict=True):
                 data = np.frombuffer((text or "").encode(), np.uint8)
