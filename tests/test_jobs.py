@@ -11,7 +11,7 @@ import pytest
 from ticklens.operators.ticks import decode_tick_columns
 from ticklens.plans import jobs, queries
 from ticklens.settings import COLLECTION_PREFIX, HORIZON_LABELS
-from ticklens.sources.sinks import write_log
+from ticklens.sources.sinks import to_collections, to_topic, write_log
 
 
 def _snapshot(spark, path):
@@ -79,11 +79,7 @@ def test_published_logs_hold_the_rows_of_their_queries(spark, small_dir, tmp_pat
 
 @pytest.mark.parametrize(
     "run, query",
-    [
-        (jobs.run_tick_documents, queries.tick_to_documents),
-        (jobs.run_compaction, queries.score_documents_compaction),
-        (jobs.run_upsert, queries.score_documents_upsert),
-    ],
+    [(jobs.run_tick_documents, queries.tick_to_documents)],
 )
 def test_collections_hold_the_documents_of_their_query(spark, small_dir, tmp_path, run, query):
     store = str(tmp_path / "store")
@@ -109,3 +105,26 @@ def test_a_failed_batch_is_written_again(spark, tmp_path):
     (log / "batch=all").mkdir(parents=True)  # what a run leaves that fails before its commit
     write_log(spark.createDataFrame([("A", "1")], "msg_key string, msg_value string"), str(log), "all")
     assert spark.read.parquet(str(log)).count() == 1
+
+
+def test_overlapping_backfills_store_each_record_once(spark, small_dir, tmp_path):
+    log = str(tmp_path / "moving")
+    for start, end in (("08:30", "09:00"), ("08:45", "09:10"), ("08:45", "09:10")):
+        jobs.run_moving(spark, small_dir, log, f"2026-03-02T{start}:00Z", f"2026-03-02T{end}:00Z")
+    whole = queries.moving_records_between(spark, small_dir, "2026-03-02T08:30:00Z", "2026-03-02T09:10:00Z")
+    stored = [(r.symbol, r.timestamp) for r in spark.read.parquet(log).collect()]
+    assert stored and sorted(stored) == sorted((r.symbol, r.timestamp) for r in whole.collect())
+
+
+def test_jobs_hand_their_rows_to_any_writer(spark, small_dir):
+    """Stand-ins for the connectors keep what a broker and a database would be given."""
+    sent = []
+    keep = lambda rows, kind, options: sent.append((kind, options, rows.columns, rows.collect()))
+    jobs.run_moving(spark, small_dir, to_topic("broker:9092", "moving", keep), "2026-03-02T08:30:00Z", "2026-03-02T08:40:00Z")
+    kind, options, columns, messages = sent.pop()
+    assert (kind, options, columns) == ("kafka", {"kafka.bootstrap.servers": "broker:9092", "topic": "moving"}, ["key", "value"])
+    assert messages and all(json.loads(m.value)["symbol"] == m.key for m in messages)
+    jobs.run_load(spark, small_dir, to_collections("mongodb://db", "prices", save=keep))
+    assert [o["collection"] for _, o, _, _ in sent] == [COLLECTION_PREFIX + label for label in HORIZON_LABELS]
+    ids = [(o["collection"], r["_id"]) for _, o, _, rows in sent for r in rows]
+    assert len(set(ids)) == len(ids) == queries.zscore_load_job(spark, small_dir).count()

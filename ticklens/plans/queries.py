@@ -9,9 +9,10 @@ Each function takes a SparkSession and the folder holding the Parquet tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklens.functions.times import iso_millis, local_text, next_boundary, iso_seconds
-from ticklens.operators import documents, monitoring, moving, passage, quotes, records, scoring, ticks
+from ticklens.operators import candles, documents, lateness, monitoring, moving, passage, quotes, records, regimes, scoring, ticks
 from ticklens.session import use_utc
 from ticklens.settings import DEFAULT_LOCAL_ZONE, TICK_PRECISION_MS
 from ticklens.sources.tables import read_captures, read_documents, read_log, table_path
@@ -120,6 +121,37 @@ def moving_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving.moving_records(valid_ticks(spark, data_dir))
 
 
+def moving_records_between(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Moving records with window ends in [start, end), from the ticks that can reach them."""
+    rows = moving.moving_records(moving.in_time_range(valid_ticks(spark, data_dir), start, end))
+    at = F.to_timestamp("timestamp")
+    for bound, holds in ((start, at.__ge__), (end, at.__lt__)):
+        if bound is not None:
+            rows = rows.where(holds(F.lit(bound).cast("timestamp")))
+    return rows
+
+
+def moving_log_backfill(spark: SparkSession, data_dir: str, start: str = "2026-03-02T08:30:00Z", end: str = "2026-03-02T09:30:00Z") -> DataFrame:
+    """Moving records of a time range that the moving log lacks, whatever values it has for the others."""
+    held = _records(spark, data_dir).where("windows is not null").select("symbol", iso_seconds("timestamp").alias("timestamp"))
+    return moving_records_between(spark, data_dir, start, end).join(held, ["symbol", "timestamp"], "left_anti")
+
+
+def moving_stats_stream_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records a live stream publishes, late ticks counted just where their window was still open."""
+    return lateness.records_as_streamed(valid_ticks(spark, data_dir))
+
+
+def moving_stats_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete records for the window ends that the live stream closed before all their ticks had come."""
+    return lateness.corrected_records(valid_ticks(spark, data_dir))
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close prices per symbol for consecutive periods of the six horizon lengths."""
+    return candles.price_candles(valid_ticks(spark, data_dir))
+
+
 def encode_moving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.encode_moving(moving_stats_job(spark, data_dir))
 
@@ -169,6 +201,11 @@ def zscore_alerts(spark: SparkSession, data_dir: str, threshold: float = 3.0) ->
     return monitoring.zscore_alerts(loaded_documents(spark, data_dir), threshold)
 
 
+def zscore_regime_changes(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Runs of consecutive 1h z-scores of a symbol that stay beyond ``threshold`` on one side."""
+    return regimes.regime_runs(regimes.latest_scores(loaded_documents(spark, data_dir)), threshold)
+
+
 # --- scores -------------------------------------------------------------------------------
 
 
