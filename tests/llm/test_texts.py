@@ -191,6 +191,17 @@ def test_fingerprints(spark, texts):
     assert near == {(a, p) for a in (9, 17) for p in prints.values() if bin(p ^ prints[a]).count("1") <= 40}
 
 
+def test_every_fingerprint_within_the_radius_is_found(spark):
+    rng = random.Random(8)
+    start = [rng.getrandbits(256) for _ in range(6)]
+    flipped = lambda x: x ^ sum(1 << bit for bit in rng.sample(range(256), rng.randrange(20)))
+    prints = start + [flipped(x) for x in start for _ in range(60)]
+    rows = spark.createDataFrame([(k, f"{x:064x}") for k, x in enumerate(prints)] + [(None, None)], "doc_id long, fingerprint string")
+    for radius in (0, 1, 7, 15):
+        near = sorted((r.doc_id, int(r.fingerprint, 16), r.distance) for r in simhash.within(rows.where("doc_id < 6"), rows, radius).collect())
+        assert near == sorted((a, p, bin(p ^ start[a]).count("1")) for a in range(6) for p in set(prints) if bin(p ^ start[a]).count("1") <= radius)
+
+
 def test_licenses(spark):
     mit = next(s for name, kind, s in licenses.RULES if (name, kind) == ("MIT", "text"))
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", f"{mit[0]}:\n\n{mit[1]}.")

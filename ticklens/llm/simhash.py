@@ -4,8 +4,9 @@ Every pair of neighbouring words votes on each bit of the fingerprint with the b
 weighted by its length, since long words say more than 'of the'. Texts that share most pairs
 agree in most bits; unrelated ones in about half.
 
-The search cuts fingerprints into one block more than the radius: two within the radius then
-share at least one block whole. Each block leads one table, so a lookup is an equality join.
+The search cuts fingerprints into more blocks than half the radius: two within the radius then differ by at
+most one bit in some block. Each block leads one table, and a query looks up its own block and all
+that differ from it by one bit, so a lookup is an equality join.
 """
 
 from __future__ import annotations
@@ -87,14 +88,24 @@ def within(queries: DataFrame, documents: DataFrame, radius: int, id_col: str =
     """
     if not 0 <= radius < BITS // 4:
         raise ValueError(f"the radius must be at least 0 and less than {BITS // 4}")
-    cuts = [round(k * BITS / 4 / (radius + 1)) for k in range(radius + 2)]
-    blocks = lambda name: F.explode(F.array(*[F.struct(F.lit(k).alias("table"), F.substring(name, a + 1, b - a).alias("block")) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]))
+    n = radius // 2 + 1
+    cuts = [round(k * BITS / 4 / n) for k in range(n + 1)]
+    block = lambda name, a, b: F.substring(name, a + 1, b - a)
+    own = F.array(*[F.struct(F.lit(k).alias("table"), block("fingerprint", a, b).alias("block")) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
     distinct = documents.groupBy(F.col(fingerprint_col).alias("fingerprint")).agg(F.count(F.lit(1)).alias("n_docs")).where("fingerprint is not null")
     asked = queries.select(F.col(id_col), F.col(fingerprint_col).alias("asked")).where("asked is not null")
-    wanted = asked.select("asked").distinct().withColumn("key", blocks("asked"))
-    pairs = distinct.withColumn("key", blocks("fingerprint")).join(wanted, "key").withColumn("distance", distance("asked", "fingerprint"))
-    # A pair that shares several blocks counts in the first of them.
-    differs = lambda a, b: F.substring("asked", a + 1, b - a) != F.substring("fingerprint", a + 1, b - a)
-    first = F.coalesce(*[F.when(~differs(a, b), F.lit(k)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
-    near = pairs.where((F.col("distance") <= radius) & (F.col("key.table") == first))
-    return asked.join(near.drop("key"), "asked").select(id_col, "fingerprint", "n_docs", "distance")
+    in_table = lambda k: lambda x: F.struct(F.lit(k).alias("table"), x.alias("block"))
+    near_blocks = [F.transform(_one_bit_off(block("asked", a, b), b - a), in_table(k)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+    wanted = asked.select("asked").distinct().withColumn("key", F.explode(F.flatten(F.array(*near_blocks))))
+    pairs = distinct.withColumn("key", F.explode(own)).join(wanted, "key").withColumn("distance", distance("asked", "fingerprint"))
+    # A pair may meet in several tables.
+    near = pairs.where(F.col("distance") <= radius).select("asked", "fingerprint", "n_docs", "distance").distinct()
+    return asked.join(near, "asked").select(id_col, "fingerprint", "n_docs", "distance")
+
+
+def _one_bit_off(block: Column, digits: int) -> Column:
+    """A block of hex digits and all blocks that differ from it by one bit."""
+    digit = lambda bit: F.conv(F.substring(block, F.floor(bit / 4).cast("int") + 1, F.lit(1)), 16, 10).cast("int")
+    flipped = lambda bit: F.lower(F.hex(digit(bit).bitwiseXOR(F.element_at(F.array(*map(F.lit, (1, 2, 4, 8))), bit % 4 + 1)).cast("long")))
+    put = lambda bit: F.overlay(block, flipped(bit), F.floor(bit / 4).cast("int") + 1)
+    return F.concat(F.array(block), F.transform(F.sequence(F.lit(0), F.lit(4 * digits - 1)), put))
