@@ -61,7 +61,7 @@ def _prefixes(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=1 << 18):
                 tokens, begins = shingle_sets(part.column("text"))
                 size = np.diff(begins)
                 ends = np.minimum(begins[1:], begins[:-1] + size * PREFIX_PERCENT // 100 + 1)
@@ -146,7 +146,7 @@ def _full_sets(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=1 << 18):
                 tokens, begins = shingle_sets(part.column("text"))
                 packed = [tokens[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("set"), part.column("root"), pa.array(np.diff(begins)), pa.array(packed, pa.binary())], names=["set", "root", "size", "tokens"])

@@ -20,7 +20,11 @@ SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` whose texts hold about ``limit`` bytes; a longer text stands alone."""
+    """Consecutive rows of ``batch`` whose texts hold about ``limit`` bytes; a longer text stands alone.
+
+    Afterwards Arrow gives back what it keeps of earlier batches: workers outlive their tasks, and would
+    otherwise hold it while the next stages run.
+    """
     ends = np.cumsum(np.diff(utf8(batch.column(text))[1]))
     at = 0
     while at < batch.num_rows:
@@ -28,6 +32,7 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
         to = max(at + 1, int(np.searchsorted(ends, start + limit, "right")))
         yield batch.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
