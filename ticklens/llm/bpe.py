@@ -46,6 +46,10 @@ class Remembered(dict):
     def __init__(self, make: Callable[[str], bytes]):
         self.make, self.before = make, {}
 
+    def forget(self) -> None:
+        self.clear()
+        self.before = {}
+
     def __missing__(self, key: str) -> bytes:
         value = self.before.get(key)
         if value is None:
@@ -169,6 +173,9 @@ def encode(documents: DataFrame, definition: str, text_col: str = "text", ids_co
                 found = [encoder.encode(t or "") for t in part.column(text_col).to_pylist()]
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 yield with_columns(part, {ids_col: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))})
+        # Workers outlive their tasks; the next task's words are mostly others.
+        encoder.words.forget()
+        encoder.pieces.forget()
 
     return frame.mapInArrow(run, added(frame.schema, f"{ids_col} array<int>"))
 
