@@ -1,10 +1,11 @@
 """Score documents in versions: every merge adds one, and readers see all of it or nothing.
 
 A version is a small table, ``versions/number=N``, that lists the folders its documents lie in, one for each
-collection and hour, and the batches merged so far with the folders of what they changed. Merging writes only the folders whose documents change and lists the others again. Spark
-marks the table when all its files are in place, and readers take the highest marked number, so a
-version appears in one step. Nothing is overwritten or removed: earlier versions stay readable, and a merge
-that failed halfway is repeated under the same number, in new folders.
+collection and hour, and the batches merged so far with the folders of what they changed. Merging
+writes only the folders whose documents change and lists the others again. Spark marks the table when all
+its files are in place, and readers take the highest marked number, so a version appears in one step. Nothing
+is overwritten or removed: earlier versions stay readable, and a merge that failed halfway is repeated under
+the same number, in new folders.
 
 One job at a time may merge into a store.
 """
