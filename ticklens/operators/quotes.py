@@ -84,10 +84,10 @@ def capture_rejects(captures: DataFrame, precision_ms: int = TICK_PRECISION_MS)
     )
 
 
-def encode_tick_messages(ticks: DataFrame) -> DataFrame:
-    """Ticks as keyless log messages: msg_key NULL, msg_value {"symbol","price","event_time"}."""
+def encode_tick_messages(ticks: DataFrame, *keep: Column | str) -> DataFrame:
+    """Ticks as keyless log messages: msg_key NULL, msg_value {"symbol","price","event_time"}, after the columns ``keep``."""
     value = F.to_json(F.struct("symbol", "price", iso_millis("event_time").alias("event_time")))
-    return ticks.select(F.lit(None).cast("string").alias("msg_key"), value.alias("msg_value"))
+    return ticks.select(*keep, F.lit(None).cast("string").alias("msg_key"), value.alias("msg_value"))
 
 
 def outcome(reason: Column) -> Column:

@@ -93,6 +93,30 @@ def tick_rejects(log: DataFrame) -> DataFrame:
     )
 
 
+def repaired_ticks(log: DataFrame) -> DataFrame:
+    """Rejected messages that hold a complete tick in the wrong form, read the way they were meant.
+
+    Columns: msg_offset, log_time, symbol, price, event_time and ``repairs``, which names what it took: ``symbol`` (absent
+    or null, so the message key is taken), ``price`` (a number given as text) and ``time`` (no zone, so UTC is assumed).
+    """
+    tick, key = F.col("_tick"), F.col("msg_key")
+    unnamed = tick["symbol"].isNull() | F.is_variant_null(tick["symbol"])
+    time_text = F.coalesce(tick["event_time"], tick["timestamp"])
+    as_sent = F.struct(J.json_text(tick["symbol"]).alias("symbol"), J.json_number(tick["price"]).alias("price"), parse_iso(time_text).alias("event_time"))
+    meant = F.struct(
+        F.when(unnamed & (key != ""), key).alias("symbol"),
+        J.decimal_text_price(J.json_text(tick["price"])).alias("price"),
+        parse_iso(F.concat(time_text, F.lit("Z"))).alias("event_time"),
+    )
+    parsed = J.with_parsed(log.select("msg_offset", "log_time", "msg_key", "msg_value"), "msg_value", TICK_VALUE_SCHEMA, "_tick").where(tick.isNotNull())
+    both = parsed.select("msg_offset", "log_time", F.explode(F.array(F.struct(as_sent.alias("sent"), meant.alias("meant")))).alias("_r")).select("msg_offset", "log_time", "_r.*")
+    names = {"symbol": "symbol", "price": "price", "event_time": "time"}
+    repairs = F.filter(F.array(*[F.when(F.col(f"sent.{c}").isNull(), F.lit(name)) for c, name in names.items()]), lambda r: r.isNotNull())
+    read = both.select("msg_offset", "log_time", *[F.coalesce(f"sent.{c}", f"meant.{c}").alias(c) for c in names], repairs.alias("repairs"))
+    complete = F.col("symbol").isNotNull() & F.col("event_time").isNotNull() & valid_price(F.col("price"))
+    return read.where(complete & (F.size("repairs") > 0)).distinct()
+
+
 def compat_ticks(log: DataFrame) -> DataFrame:
     """Ticks as the original scorer saw them: symbol and time present, price unchecked."""
     return (

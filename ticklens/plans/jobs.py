@@ -24,6 +24,18 @@ def run_landing(spark: SparkSession, tables: str, tick_table: Target, quarantine
     write_rows(ticks.tick_rejects(log), quarantine, batch)
 
 
+def run_replay(spark: SparkSession, tables: str, tick_log: Target, quarantine: Target, batch: str = "all") -> None:
+    """Publish repaired ticks to the tick log as well-formed messages; what can't be repaired stays in quarantine.
+
+    A message keeps the offset it was rejected under, by which the log knows it, so no run publishes it twice.
+    """
+    log = q.tick_log(spark, tables)
+    repaired = ticks.repaired_ticks(log).persist()
+    add_new(quotes.encode_tick_messages(repaired, "msg_offset", "log_time", epoch_hour("log_time").alias("log_hour")), tick_log, ["msg_offset"], "log_hour")
+    write_rows(ticks.tick_rejects(log).join(repaired, "msg_offset", "left_anti"), quarantine, batch)
+    repaired.unpersist()
+
+
 def run_capture_ingest(spark: SparkSession, tables: str, tick_log: Target, quarantine: Target, batch: str = "all") -> None:
     """Ticks from captures published to a tick log as keyless JSON; failures set aside."""
     caps = read_captures(spark, table_path(tables, "quote_captures"))

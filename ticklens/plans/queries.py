@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.functions.times import iso_millis, local_text, next_boundary, iso_seconds
-from ticklens.operators import candles, documents, lateness, monitoring, moving, passage, quotes, records, regimes, scoring, ticks
+from ticklens.operators import candles, documents, lateness, monitoring, moving, passage, quotes, records, regimes, scoring, signals, ticks
 from ticklens.session import use_utc
-from ticklens.settings import DEFAULT_LOCAL_ZONE, TICK_PRECISION_MS
+from ticklens.settings import DEFAULT_LOCAL_ZONE, SLIDE_SECONDS, TICK_PRECISION_MS
 from ticklens.sources.tables import read_captures, read_documents, read_log, table_path
 
 
@@ -57,6 +57,11 @@ def tick_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ticks(spark, data_dir)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks recovered from rejected messages, with the repairs each one needed."""
+    return ticks.repaired_ticks(tick_log(spark, data_dir)).drop("log_time")
+
+
 def iso_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick time as millisecond text and the next window end as seconds text, both UTC."""
     return valid_ticks(spark, data_dir).select(
@@ -147,6 +152,11 @@ def moving_stats_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.corrected_records(valid_ticks(spark, data_dir))
 
 
+def moving_stream_progress(spark: SparkSession, data_dir: str, lateness_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Per 10 s of the log and horizon, the ticks that a live stream leaves out of its windows because they came too late."""
+    return lateness.stream_progress(valid_ticks(spark, data_dir), lateness_seconds)
+
+
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low and close prices per symbol for consecutive periods of the six horizon lengths."""
     return candles.price_candles(valid_ticks(spark, data_dir))
@@ -263,6 +273,11 @@ def first_passage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return passage.passage_summary(passage.first_passage(valid_ticks(spark, data_dir)))
 
 
+def zscore_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, horizon and band of z-scores, how often the price next moved up or down within 20 s."""
+    return signals.signal_outcomes(valid_ticks(spark, data_dir))
+
+
 # --- stored documents ---------------------------------------------------------------------
 
 
