@@ -144,6 +144,30 @@ def test_benchmark_passages(spark, texts):
     assert {r.doc_id for r in decontamination.find_passages(_docs(spark, texts), loose, distance=10).collect() if r["items"]} == {10, 18}
 
 
+@pytest.mark.parametrize("part_chars", [decontamination.PART_CHARS, 300])
+def test_passages_equal_a_search_word_by_word_also_in_parts(spark, part_chars):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("ab", k=rng.choice([0, 2, 9, 40]))) for _ in range(40)] + [None, "", "?!", "A b, a-B"]
+    items = [" ".join(rng.choices("ab", k=rng.choice([1, 3, 6, 9]))) for _ in range(12)] + [None, "--", "a b a b"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = Counter()
+    for i, text in enumerate(texts):
+        words, hit, found = re.findall("[a-z]+", (text or "").lower()), set(), set()
+        for number, item in enumerate(items):
+            sought = re.findall("[a-z]+", (item or "").lower())
+            for window in [sought[k : k + 5] for k in range(max(1, len(sought) - 4))] if sought else []:
+                for at in range(len(words) - len(window) + 1):
+                    if words[at : at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(str(number))
+        expected[i // 2, len(words), tuple(sorted(hit)), tuple(sorted(found))] += 1
+    rows = decontamination.find_passages(docs, benchmark, window=5, part_chars=part_chars).collect()
+    for row in rows:
+        assert all(a.end < b.start for a, b in zip(row.spans, row.spans[1:], strict=False))
+    assert Counter((r.doc_id, r.n_words, tuple(w for s in r.spans for w in range(s.start, s.end)), tuple(r["items"])) for r in rows) == expected
+
+
 def test_byte_pairs_match_the_library(spark, texts):
     definition = _tokenizer("byte_bpe_50k.json")
     strange = [*texts, "a<|endoftext|> b", "it's  3\t 'LL  x", "日本語 😀"]

@@ -21,10 +21,13 @@ from ticklens.llm.storage import stored
 from ticklens.llm.text import PrefixHashes, byte_class, lower_ascii, slices, utf8, word_spans
 
 WINDOW = 10
-#: Benchmark text that one search may look for; every task holds its windows.
-BENCHMARK_CHARS = 32 << 20
+#: Benchmark text that one search looks for, as every task holds its windows; a larger benchmark is searched in parts.
+PART_CHARS = 4 << 20
 #: Word bytes: digits, small letters and everything beyond ASCII.
 WORD = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+FOUND_COLUMNS = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+FOUND = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(SPAN)), ("items", pa.list_(pa.string()))])
 INDEX = "docs array<long>, ends array<long>, terms array<long>, counts array<int>, places binary"
 
 
@@ -76,7 +79,7 @@ class Windows:
     vocabulary: np.ndarray
 
 
-def _windows(texts: pa.Array, items: list[str], frequency: dict[int, int], size: int) -> Windows:
+def _windows(texts: pa.Array, items: list[str], frequency: pa.Table, size: int) -> Windows:
     found, ends = words(texts)
     starts = np.concatenate([[0], ends])[:-1]
     item, first, length = [], [], []
@@ -88,7 +91,10 @@ def _windows(texts: pa.Array, items: list[str], frequency: dict[int, int], size:
         length.append(np.full(len(places), n))
     item, first, length = (np.concatenate(x).astype(int) if x else np.zeros(0, int) for x in (item, first, length))
     vocabulary, number = np.unique(found, return_inverse=True)
-    often = np.array([frequency.get(int(t), 0) for t in vocabulary], float)
+    often = np.zeros(len(vocabulary))
+    indexed = frequency["term"].to_numpy()
+    known = np.isin(vocabulary, indexed)
+    often[known] = frequency["n"].to_numpy()[np.searchsorted(indexed, vocabulary[known])]
     shifts = np.tile(np.arange(size), (len(first), 1))
     inside = shifts < length[:, None]
     terms = number[np.minimum(first[:, None] + shifts, max(0, len(number) - 1))] if len(first) else np.zeros((0, size), int)
@@ -156,14 +162,26 @@ class Slice:
         return window[fits], place[fits]
 
 
-def _collected(benchmark: DataFrame, item_col: str, text_col: str) -> tuple[pa.Array, list[str]]:
-    """Texts and ids of the benchmark, once its size has been checked."""
-    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    held = items.agg(F.sum(F.length("text") + 64)).first()[0] or 0
-    if held > BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {held} characters; search for it in parts of at most {BENCHMARK_CHARS}")
-    rows = items.collect()
-    return pa.array([r.text for r in rows], pa.string()), [r.id for r in rows]
+class Benchmark:
+    """Benchmark items in parts, dealt by hash, that are small enough to be held one at a time."""
+
+    def __init__(self, items: DataFrame, item_col: str, text_col: str, part_chars: int):
+        texts = items.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        held = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 0
+        self.parts = held // part_chars + 1
+        self._texts = stored(texts, "benchmark").withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(self.parts)))
+
+    def part(self, number: int) -> tuple[pa.Array, list[str]]:
+        """Texts and ids of one part."""
+        rows = self._texts.where(F.col("part") == number).collect()
+        return pa.array([r.text for r in rows], pa.string()), [r.id for r in rows]
+
+    def terms(self) -> np.ndarray:
+        """Hashes of the words that any item uses, sorted."""
+        known = np.zeros(0, np.int64)
+        for number in range(self.parts):
+            known = np.union1d(known, words(self.part(number)[0])[0])
+        return known
 
 
 def find_passages(
@@ -174,6 +192,7 @@ def find_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Where benchmark windows of ``window`` words occur: doc_id, n_words, spans, items.
 
@@ -181,18 +200,54 @@ def find_passages(
     ``items`` the ids of benchmark items found, as sorted strings. With ``distance``, a window
     also counts where all its words stand within that many words of its rarest one; the span
     is then that word alone. The benchmark's text stands in a column of the same name. A null or empty text has no words; an item shorter than a window is
-    one window; an item without words is never found.
+    one window; an item without words is never found. A benchmark of more than ``part_chars``
+    characters is searched in parts, all on one index; the rows are the same.
     """
-    texts, items = _collected(benchmark, item_col, text_col)
-    index = stored(build_index(documents, np.unique(words(texts)[0]), id_col, text_col), "postings")
-    often = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t")).groupBy("t.terms").agg(F.sum("t.counts"))
-    windows = _windows(texts, items, dict(map(tuple, often.collect())), window)
-    return _search(index, documents.sparkSession.sparkContext.broadcast(windows), distance)
+    items = Benchmark(benchmark, item_col, text_col, part_chars)
+    index = build_index(documents, items.terms(), id_col, text_col).withColumn("slice", F.expr("uuid()"))
+    index = stored(index, "postings")
+    often = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t")).groupBy(F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("n"))
+    often = often.toArrow().sort_by("term")
+
+    def search(number: int) -> DataFrame:
+        windows = _windows(*items.part(number), often, window)
+        return _search(index, documents.sparkSession.sparkContext.broadcast(windows), distance)
+
+    if items.parts == 1:
+        return search(0).drop("slice", "nth")
+    found = stored(search(0), "found_passages")
+    for number in range(1, items.parts):
+        found = found.unionByName(stored(search(number).where(F.size("items") > 0), "found_passages"))
+    return _merged(found)
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """The results of several searches as one row for each document row."""
+    whole = found.groupBy("slice", "nth").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.first("n_words").alias("n_words"),
+        F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for row in batch.column("spans").to_pylist():
+                joined = []
+                for span in row:
+                    if joined and span["start"] <= joined[-1]["end"]:
+                        joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+                    else:
+                        joined.append(span)
+                spans.append(joined)
+            yield batch.set_column(2, "spans", pa.array(spans, FOUND.field("spans").type))
+
+    return whole.select("doc_id", "n_words", "spans", "items").mapInArrow(run, FOUND_COLUMNS)
 
 
 def _search(index: DataFrame, shared, distance: int | None) -> DataFrame:
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))])
+    schema = FOUND.append(pa.field("slice", pa.string())).append(pa.field("nth", pa.int32()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = shared.value
@@ -213,6 +268,6 @@ def _search(index: DataFrame, shared, distance: int | None) -> DataFrame:
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b].astype(np.int8), [0]])))
                     spans[d] = [{"start": int(x), "end": int(y)} for x, y in edges.reshape(-1, 2)]
                     items[d] = sorted({windows.items[i] for i in windows.item[found[doc == d]]})
-                yield pa.RecordBatch.from_pydict({"doc_id": part.docs, "n_words": np.diff(part.ends, prepend=0), "spans": spans, "items": items}, schema=schema)
+                yield pa.RecordBatch.from_pydict({"doc_id": part.docs, "n_words": np.diff(part.ends, prepend=0), "spans": spans, "items": items, "slice": [batch.column("slice")[row].as_py()] * len(part.docs), "nth": range(len(part.docs))}, schema=schema)
 
-    return index.mapInArrow(run, "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+    return index.mapInArrow(run, f"{FOUND_COLUMNS}, slice string, nth int")
