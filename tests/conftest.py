@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tick_messages", "quote_captures", "moving_messages", "zscore_messages", "score_documents")
+TABLES = ("tick_messages", "quote_captures", "capture_requests", "moving_messages", "zscore_messages", "score_documents")
 
 
 def data_root() -> str:

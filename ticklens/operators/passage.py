@@ -17,11 +17,8 @@ Plan, chosen for scale:
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,20 +36,28 @@ def first_passage(
     """msg_offset, symbol, event_time, price, higher_window, higher_found, lower_window, lower_found."""
     if bucket_seconds <= horizon_seconds:
         raise ValueError("the bucket must be longer than the look-ahead")
-    horizon_us = horizon_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
     t = F.col("t")
     bucket = F.floor(t / F.lit(bucket_us))
-    in_head = F.pmod(t, F.lit(bucket_us)) < horizon_us
-    price_range = [F.max("price").alias("mx"), F.min("price").alias("mn")]
-
-    stamps = (
+    in_head = F.pmod(t, F.lit(bucket_us)) < horizon_seconds * MICROS_PER_SECOND
+    dealt = (
         ticks.select("symbol", micros("event_time").alias("t"), "msg_offset", "price")
         .select("*", F.explode(F.when(in_head, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))).alias("bucket"))
         .repartition("symbol", "bucket")
-        .groupBy("symbol", "bucket", "t")
-        .agg(*price_range, F.collect_list(F.struct("msg_offset", "price")).alias("ticks"))
     )
+    return search_buckets(dealt, horizon_seconds, bucket_seconds)
+
+
+def search_buckets(dealt: DataFrame, horizon_seconds: int, bucket_seconds: int) -> DataFrame:
+    """First passage of ticks (symbol, t in microseconds, msg_offset, price) dealt to time buckets.
+
+    ``bucket`` counts spans of ``bucket_seconds`` since the epoch. Beside its own ticks, for which
+    rows are returned, a bucket holds those of the look-ahead after it.
+    """
+    horizon_us = horizon_seconds * MICROS_PER_SECOND
+    t = F.col("t")
+    price_range = [F.max("price").alias("mx"), F.min("price").alias("mn")]
+    stamps = dealt.groupBy("symbol", "bucket", "t").agg(*price_range, F.collect_list(F.struct("msg_offset", "price")).alias("ticks"))
     second = F.floor(t / F.lit(MICROS_PER_SECOND))
     ahead = Window.partitionBy("symbol", "bucket").orderBy("second").rangeBetween(1, horizon_seconds)
     seconds = (
@@ -97,41 +102,6 @@ def first_passage(
     )
 
 
-def first_higher_times(times: np.ndarray, prices: np.ndarray) -> np.ndarray:
-    """For each tick, in time order, when a later one first costs more; -1 if none does.
-
-    Goes back from the end and keeps only stamps that cost more than all stamps before them,
-    so each tick takes one binary search.
-    """
-    found = np.full(len(times), -1, np.int64)
-    costs, stamps = [], []  # negated prices in ascending order, the nearest stamp last
-    end = len(times)
-    while end:
-        start = int(np.searchsorted(times, times[end - 1]))
-        for i in range(start, end):
-            ahead = bisect_left(costs, -prices[i])
-            if ahead:
-                found[i] = stamps[ahead - 1]
-        cost = -prices[start:end].max()
-        while costs and costs[-1] >= cost:
-            costs.pop()
-            stamps.pop()
-        costs.append(cost)
-        stamps.append(times[start])
-        end = start
-    return found
-
-
-def first_higher_in(times: Column, prices: Column) -> Column:
-    """:func:`first_higher_times` for array columns of one symbol's ticks."""
-
-    @F.pandas_udf("array<bigint>")
-    def search(times: pd.Series, prices: pd.Series) -> pd.Series:
-        return pd.Series([first_higher_times(t, p) for t, p in zip(times, prices, strict=True)])
-
-    return search(times, prices)
-
-
 def passage_rows(passage: DataFrame) -> DataFrame:
     """The published form: msg_offset, symbol, timestamp text and both windows with found flags."""
     return passage.select(
@@ -156,13 +126,11 @@ def passage_summary(passage: DataFrame) -> DataFrame:
     )
 
 
-def encode_passage(passage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Messages for the higher and lower logs, keyed by symbol: {timestamp, <side>_window}."""
-    ts = iso_millis("event_time").alias("timestamp")
-    higher = passage.select(
-        F.col("symbol").alias("msg_key"), F.to_json(F.struct(ts, "higher_window")).alias("msg_value")
-    )
-    lower = passage.select(
-        F.col("symbol").alias("msg_key"), F.to_json(F.struct(ts, "lower_window")).alias("msg_value")
-    )
-    return higher, lower
+def encode_passage(passage: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """Messages for the higher and lower logs, keyed by symbol: {timestamp, <side>_window}, after the columns ``keep``."""
+
+    def messages(side: str) -> DataFrame:
+        value = F.to_json(F.struct(iso_millis("event_time").alias("timestamp"), f"{side}_window"))
+        return passage.select(*keep, F.col("symbol").alias("msg_key"), value.alias("msg_value"))
+
+    return messages("higher"), messages("lower")

@@ -122,3 +122,23 @@ def capture_quality(captures: DataFrame) -> DataFrame:
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_ms)").cast("int").alias("median_latency_ms"),
         )
     )
+
+
+def latency_by_symbol(captures: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per requested symbol and UTC minute: requests, the share that gave no tick, and latency percentiles.
+
+    The symbol is the one asked for (``requests``: capture_id, symbol), as failed responses name none. Both sides are
+    narrow when they meet, and nothing but whole milliseconds is counted, so a group's buffer holds the
+    different latencies of a symbol's minute, not its requests.
+    """
+    outcomes = classify_captures(captures).select("capture_id", floor_time("requested_at", 60_000).alias("minute"), "latency_ms", F.col("reason").isNotNull().alias("failed"))
+    asked = requests.select("capture_id", "symbol").dropDuplicates(["capture_id"])
+
+    def percentile(p: int) -> Column:
+        return F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY latency_ms)").cast("int").alias(f"p{p}_ms")
+
+    return (
+        outcomes.join(asked, "capture_id")
+        .groupBy("symbol", "minute")
+        .agg(F.count(F.lit(1)).alias("requests"), F.avg(F.col("failed").cast("int")).alias("failed_share"), *[percentile(p) for p in (50, 95, 99)])
+    )

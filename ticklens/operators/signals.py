@@ -14,6 +14,22 @@ from ticklens.settings import SLIDE_SECONDS
 OUTER_BAND = 3
 
 
+def scored_on_all_horizons(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``rows`` (symbol, event_time, price and more) with ``window`` and ``z``: one row for each horizon that has a score.
+
+    Every row is scored against the moving statistics of ``ticks`` at its latest 10 s boundary.
+    """
+    boundary = floor_time("event_time", SLIDE_SECONDS * 1000)
+    return (
+        rows.withColumn("window_end", boundary)
+        .join(aligned_frames(ticks), ["symbol", "window_end"])
+        .select(*rows.columns, F.inline_outer("windows"))
+        .withColumn("z", zscore(F.col("price"), F.col("avg_price"), F.col("std_price")))
+        .where(F.col("z").isNotNull())
+        .select(*rows.columns, "window", "z")
+    )
+
+
 def signal_outcomes(ticks: DataFrame, outer_band: int = OUTER_BAND) -> DataFrame:
     """Per symbol, horizon and band of z-scores: scored ticks, and how many saw a higher or a lower price first.
 
@@ -24,17 +40,10 @@ def signal_outcomes(ticks: DataFrame, outer_band: int = OUTER_BAND) -> DataFrame
     The rows of the first-passage search keep symbol, time and price, so they meet the statistics in one join on symbol
     and boundary, and no tick is looked up by its offset.
     """
-    boundary = floor_time("event_time", SLIDE_SECONDS * 1000).alias("window_end")
     higher = F.col("higher_found") & (~F.col("lower_found") | (F.col("higher_window") < F.col("lower_window")))
     lower = F.col("lower_found") & (~F.col("higher_found") | (F.col("lower_window") < F.col("higher_window")))
-    moves = first_passage(ticks).select("symbol", boundary, "price", higher.alias("higher"), lower.alias("lower"))
-    scored = (
-        moves.join(aligned_frames(ticks), ["symbol", "window_end"])
-        .select("symbol", "price", "higher", "lower", F.inline_outer("windows"))
-        .withColumn("z", zscore(F.col("price"), F.col("avg_price"), F.col("std_price")))
-        .where(F.col("z").isNotNull())
-    )
+    moves = first_passage(ticks).select("symbol", "event_time", "price", higher.alias("higher"), lower.alias("lower"))
     band = F.greatest(F.lit(-outer_band), F.least(F.lit(outer_band), F.col("z"))).cast("int").alias("band")
-    return scored.groupBy("symbol", "window", band).agg(
+    return scored_on_all_horizons(moves, ticks).groupBy("symbol", "window", band).agg(
         F.count(F.lit(1)).alias("ticks"), F.count_if("higher").alias("higher_first"), F.count_if("lower").alias("lower_first")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.functions.times import iso_millis, local_text, next_boundary, iso_seconds
-from ticklens.operators import candles, documents, lateness, monitoring, moving, passage, quotes, records, regimes, scoring, signals, ticks
+from ticklens.operators import candles, documents, lateness, monitoring, moving, passage, quotes, records, regimes, scoring, signals, stages, ticks, trades
 from ticklens.session import use_utc
 from ticklens.settings import DEFAULT_LOCAL_ZONE, SLIDE_SECONDS, TICK_PRECISION_MS
 from ticklens.sources.tables import read_captures, read_documents, read_log, table_path
@@ -278,6 +278,13 @@ def zscore_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_outcomes(valid_ticks(spark, data_dir))
 
 
+def zscore_backtest(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Every trade that selling at scores of ``threshold`` and buying at its negative would have made."""
+    valid = valid_ticks(spark, data_dir)
+    rows = valid.select("msg_offset", "symbol", "event_time", "price")
+    return trades.score_trades(signals.scored_on_all_horizons(rows, valid), threshold)
+
+
 # --- stored documents ---------------------------------------------------------------------
 
 
@@ -289,3 +296,19 @@ def score_documents_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_documents(use_utc(spark), table_path(data_dir, "score_documents"))
     return documents.upsert_documents(stored, loaded_documents(spark, data_dir))
+
+
+# --- pipeline health ----------------------------------------------------------------------
+
+
+def capture_latency_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose quotes arrive late or not at all, minute by minute."""
+    captures = _captures(spark, data_dir)
+    return quotes.latency_by_symbol(captures, spark.read.parquet(table_path(data_dir, "capture_requests")))
+
+
+def stage_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ticks, statistics, scores and documents took to appear, and how many were lost on the way."""
+    stored = read_documents(use_utc(spark), table_path(data_dir, "score_documents"))
+    scores = records.decode_zscores(_zscore_log(spark, data_dir))
+    return stages.stage_delays(valid_ticks(spark, data_dir), _records(spark, data_dir), scores, stored)
