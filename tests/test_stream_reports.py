@@ -92,6 +92,20 @@ def test_report_goes_on_after_a_stop_and_repeats_nothing(spark, tmp_path):
     assert _figures(spark.read.parquet(report).where("batch_start < '2025-06-17'")) == expected
 
 
+def test_a_batch_is_computed_in_full_before_its_report(spark, tmp_path, monkeypatch):
+    src, report, ckpt = (str(tmp_path / x) for x in ("src", "report", "ckpt"))
+    _land(spark, src, [_tick(*row) for row in _late_log()])
+    held, left_out = [], jobs.lateness.left_out
+
+    def watched(counts, *args):
+        held.append(any(info.numCachedPartitions() == info.numPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return left_out(counts, *args)
+
+    monkeypatch.setattr(jobs.lateness, "left_out", watched)
+    jobs.start_progress(read_log_stream(spark, src, 1), report, ckpt, ONCE).awaitTermination()
+    assert held and all(held)
+
+
 def test_score_stream_equals_batch_scores(spark, tmp_path):
     ticks, moving, out, ckpt = (str(tmp_path / x) for x in ("ticks", "moving", "out", "ckpt"))
     stats = [{"window": label, "avg_price": 100.0, "std_price": 2.0 if seconds > 30 else -1.0} for label, seconds in HORIZONS]
