@@ -226,6 +226,14 @@ def test_every_fingerprint_within_the_radius_is_found(spark):
         assert near == sorted((a, p, bin(p ^ start[a]).count("1")) for a in range(6) for p in set(prints) if bin(p ^ start[a]).count("1") <= radius)
 
 
+def test_keys_of_queries_are_not_sent_through_the_driver(spark):
+    prints = spark.range(40).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("fingerprint"))
+    near = simhash.within(prints, prints, 15)
+    assert {(r.doc_id, r.distance) for r in near.collect()} == {(k, 0) for k in range(40)}
+    joins = [line for line in near._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_licenses(spark):
     mit = next(s for name, kind, s in licenses.RULES if (name, kind) == ("MIT", "text"))
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", f"{mit[0]}:\n\n{mit[1]}.")

@@ -97,7 +97,8 @@ def within(queries: DataFrame, documents: DataFrame, radius: int, id_col: str =
     in_table = lambda k: lambda x: F.struct(F.lit(k).alias("table"), x.alias("block"))
     near_blocks = [F.transform(_one_bit_off(block("asked", a, b), b - a), in_table(k)) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
     wanted = asked.select("asked").distinct().withColumn("key", F.explode(F.flatten(F.array(*near_blocks))))
-    pairs = distinct.withColumn("key", F.explode(own)).join(wanted, "key").withColumn("distance", distance("asked", "fingerprint"))
+    # The many keys of a query compress so well that Spark would take them for small and send them through the driver.
+    pairs = distinct.withColumn("key", F.explode(own)).hint("merge").join(wanted.hint("merge"), "key").withColumn("distance", distance("asked", "fingerprint"))
     # A pair may meet in several tables.
     near = pairs.where(F.col("distance") <= radius).select("asked", "fingerprint", "n_docs", "distance").distinct()
     return asked.join(near, "asked").select(id_col, "fingerprint", "n_docs", "distance")
