@@ -16,8 +16,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticklens.llm import archives, bpe, decontamination, language, licenses, near_duplicates, passages, simhash, token_files, toxicity
+from ticklens.llm import archives, bpe, decontamination, grouping, language, licenses, near_duplicates, passages, simhash, token_files, toxicity
 from ticklens.llm.components import components
+from ticklens.llm.storage import stored
 from ticklens.llm.text import utf8
 
 DOCS = "doc_id long, text string, lang string, key string, kept string, spans string"
@@ -234,6 +235,16 @@ def test_keys_of_queries_are_not_sent_through_the_driver(spark):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_tables_with_long_lists_are_joined_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "SMALL_ITEMS", 100)
+    rows = spark.range(20).withColumnRenamed("id", "key")
+    for length, kind in ((3, "BroadcastHashJoin"), (30, "SortMergeJoin")):
+        other = stored(rows.where("key < 10").withColumn("items", F.sequence(F.lit(1), F.lit(length))), "lists")
+        joined = grouping.join_small(rows, other, "key", "left")
+        assert sum(len(r["items"] or ()) for r in joined.collect()) == 10 * length
+        assert kind in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_licenses(spark):
     mit = next(s for name, kind, s in licenses.RULES if (name, kind) == ("MIT", "text"))
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", f"{mit[0]}:\n\n{mit[1]}.")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ticklens.llm.storage import stored
 
-#: A table of at most this many rows may be sent to every executor; a larger one is joined by shuffle.
-SMALL_ROWS = 1_000_000
+#: A table of at most this many rows and items of lists in them may be sent to every executor; a larger one is joined by shuffle.
+SMALL_ITEMS = 1_000_000
 
 
 def join_small(df: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """``df`` joined with a stored table: in place while that is small, so that wide rows stay where they are."""
-    return df.join(F.broadcast(other) if other.count() <= SMALL_ROWS else other, on, how)
+    lists = [F.greatest(F.size(f.name), F.lit(0)) for f in other.schema if isinstance(f.dataType, ArrayType)]
+    items = other.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0
+    return df.join(F.broadcast(other) if items <= SMALL_ITEMS else other.hint("merge"), on, how)
 
 
 def in_blocks(rows: DataFrame, group: str, item: str, weight: str, limit: int) -> DataFrame:
