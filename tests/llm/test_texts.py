@@ -208,6 +208,18 @@ def test_toxicity_of_held_out_texts():
     assert np.isfinite(scores).all()
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE_TEXTS", 700)
+    texts = [f"only{i} " + _words(i, 12) + (" zzbadword" if i % 3 == 0 else "") for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, "aa", int(i % 3 == 0)) for i, t in enumerate(texts)] + [(None, None, None, 0), (1, "unlabelled", "bb", None)], "doc_id long, text string, lang string, toxic int")
+    network = toxicity.learn(docs)
+    words = toxicity.features(*utf8(pa.array([f"only{i}" for i in range(2000)])))[0]
+    assert network.languages.shape[1] == 1 and (network.languages[words].max(axis=1) > network.languages.min()).all()
+    rows = toxicity.score(docs.where("toxic is not null"), network).select("toxic", "toxicity").collect()
+    assert np.mean([(r.toxicity >= 0.5) == r.toxic for r in rows]) > 0.98
+    assert {r.toxicity for r in toxicity.score(docs, toxicity.learn(docs.where("toxic is null"))).collect()} == {0.5}
+
+
 def test_fingerprints(spark, texts):
     rows = simhash.fingerprint(_docs(spark, texts)).where("doc_id is not null")
     prints = {r.doc_id: int(r.fingerprint, 16) for r in rows.collect()}
