@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticklens.llm import archives, bpe, decontamination, grouping, language, licenses, near_duplicates, passages, simhash, token_files, toxicity
+from ticklens.llm import archives, bpe, decontamination, grouping, language, licenses, near_duplicates, passages, queries, simhash, token_files, toxicity
 from ticklens.llm.components import components
 from ticklens.llm.storage import stored
 from ticklens.llm.text import utf8
@@ -257,6 +257,23 @@ def test_tables_with_long_lists_are_joined_by_shuffle(spark, monkeypatch):
         assert kind in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_come_to_the_texts(spark, monkeypatch, tmp_path):
+    _docs(spark, ["some words", "other words", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(3)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    plans = []
+    learn = toxicity.learn
+    monkeypatch.setattr(toxicity, "learn", lambda labelled: plans.append(labelled._jdf.queryExecution().executedPlan().toString()) or learn(labelled))
+    monkeypatch.setattr(queries, "HELD_OUT", "doc_id = 1")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert queries.toxicity_scores(spark, str(tmp_path)).count() == 3
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def test_licenses(spark):
     mit = next(s for name, kind, s in licenses.RULES if (name, kind) == ("MIT", "text"))
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", f"{mit[0]}:\n\n{mit[1]}.")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm import bpe, decontamination, language, licenses, near_duplicates, passages, quality, token_files, toxicity
+from ticklens.llm.grouping import join_small
 from ticklens.llm.storage import new_folder
 
 #: Rows whose hash leaves this remainder are kept out of training, to measure on.
@@ -48,7 +49,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for each document, from a model that never saw the held-out ones."""
     documents = table(spark, sf_dir, "documents")
     labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    network = toxicity.learn(documents.where(f"not ({HELD_OUT})").join(labels, "doc_id"))
+    network = toxicity.learn(join_small(documents.where(f"not ({HELD_OUT})"), labels, "doc_id"))
     scored = toxicity.score(documents.select("doc_id", "text"), network)
     return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -283,12 +283,12 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     text = F.coalesce(text_col, F.lit(""))
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.xxhash64(id_col, text).alias("mark"), F.col(label_col).cast("int").alias("toxic"), F.coalesce(lang_col, F.lit("")).alias("lang"), text.alias("text"))
     fit = F.pmod("mark", F.lit(5)) != 0
-    sizes = {(r.fit, r.toxic): r["count"] for r in rows.groupBy(fit.alias("fit"), "toxic").count().collect()}
-    balance = balanced(*(sizes.get((True, label), 0) for label in (0, 1)))
-    shares = min(MOST_SHARES, -(-sum(sizes.values()) // SHARE_TEXTS))
+    shares = min(MOST_SHARES, -(-rows.count() // SHARE_TEXTS))  # reads no texts
     if not shares:
         return Network(np.zeros((ROWS, SIZE), np.float32))
     texts = _coded_texts(rows).repartition(shares, "mark").sortWithinPartitions("mark", "toxic", "lang").persist(StorageLevel.DISK_ONLY)
+    sizes = {(r.fit, r.toxic): r["count"] for r in texts.groupBy(fit.alias("fit"), "toxic").count().collect()}
+    balance = balanced(*(sizes.get((True, label), 0) for label in (0, 1)))
     net, seen = untrained(), np.full((ROWS, 1), 1e-6, np.float32)
     for k in range(ROUNDS if shares > 1 else 1):
         _round(texts.where(fit), net, seen, balance, 1 if shares > 1 else PASSES, k)
