@@ -257,6 +257,19 @@ def test_tables_with_long_lists_are_joined_by_shuffle(spark, monkeypatch):
         assert kind in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_without_a_match_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "SMALL_ITEMS", 5)
+    rows = spark.createDataFrame([(k % 40 if k % 7 else None, k) for k in range(120)], "key long, value long")
+    other = spark.createDataFrame([(k, f"n{k}") for k in [*range(30, 50), 33, None]], "key int, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        joined = grouping.join_small(rows, other, "key", how)
+        plain = rows.join(other, "key", how)
+        assert joined.columns == plain.columns
+        assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join LeftSemi, " in plan and (how in ("inner", "left_semi") or "Join LeftAnti, " in plan) and "getbit" in plan.lower()
+
+
 def test_labels_come_to_the_texts(spark, monkeypatch, tmp_path):
     _docs(spark, ["some words", "other words", None]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(k, k % 2) for k in range(3)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -10,13 +10,39 @@ from ticklens.llm.storage import stored
 
 #: A table of at most this many rows and items of lists in them may be sent to every executor; a larger one is joined by shuffle.
 SMALL_ITEMS = 1_000_000
+#: Numbers of 64 bits that mark the keys of a larger one.
+MARKS = 1 << 20
+
+
+def _by_key(df: DataFrame, other: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts, both where they are: rows whose ``on`` may occur in ``other``, and rows for which it doesn't.
+
+    One bit is set for the hash of each key of ``other``, so what is sent to the executors has a fixed size.
+    """
+
+    def place(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(64 * MARKS))
+
+    bits = other.select(place(F.col(on).cast(df.schema[on].dataType)).alias("_place"))
+    word = F.bit_or(F.expr("shiftleft(1L, cast(_place % 64 as int))")).alias("_word")
+    marks = F.broadcast(stored(bits.groupBy(F.shiftright("_place", 6).alias("_number")).agg(word), "marks"))
+    own = place(df[on])
+    marked = (F.shiftright(own, 6) == marks["_number"]) & (F.getbit(marks["_word"], own % 64) == 1)
+    return df.join(marks, marked, "left_semi"), df.join(marks, marked, "left_anti")
 
 
 def join_small(df: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """``df`` joined with a stored table: in place while that is small, so that wide rows stay where they are."""
+    """``df`` joined with a stored table that is small, or has few of its keys, so that wide rows stay where they are.
+
+    A small table is sent to every executor. With a larger one only those rows of ``df`` are shuffled that may have a match.
+    """
     lists = [F.greatest(F.size(f.name), F.lit(0)) for f in other.schema if isinstance(f.dataType, ArrayType)]
     items = other.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0
-    return df.join(F.broadcast(other) if items <= SMALL_ITEMS else other.hint("merge"), on, how)
+    if items <= SMALL_ITEMS:
+        return df.join(F.broadcast(other), on, how)
+    near, rest = _by_key(df, other, on)
+    joined = near.join(other.hint("merge"), on, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(rest, allowMissingColumns=True)
 
 
 def in_blocks(rows: DataFrame, group: str, item: str, weight: str, limit: int) -> DataFrame:
