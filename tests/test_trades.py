@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from ticklens.operators.trades import TOLERANCE, score_trades
+from ticklens.operators.trades import TOLERANCE, score_trades, turning_scores
+from ticklens.settings import HORIZONS
 
 T0 = dt.datetime(2025, 6, 16, 12, 0, 0)
 COLUMNS = "symbol string, window string, msg_offset long, event_time timestamp, price double, z double"
@@ -45,5 +46,24 @@ def test_trades_equal_a_replay(spark, block_seconds):
         assert r.gain == (profit if profit is None else pytest.approx(profit))
 
 
+@pytest.mark.parametrize("block_seconds", [7, 3600])
+def test_turning_scores_make_the_same_trades(spark, block_seconds):
+    rng = random.Random(5)
+    ticks = []
+    for symbol in ("AAA", "BBB"):
+        scores = [0.0] * len(HORIZONS)
+        for i in range(300):
+            scores = [z + rng.choice([-1.5, -0.5, 0.0, 0.0, 0.5, 1.5]) - z / 8 for z in scores]
+            shown = [None if rng.random() < 0.1 else 0.0 if rng.random() < 0.1 else z for z in scores]
+            ticks.append((symbol, i, T0 + dt.timedelta(seconds=i // 2), float(rng.randint(1, 9)), shown))
+    scored = spark.createDataFrame(ticks, "symbol string, msg_offset long, event_time timestamp, price double, scores array<double>")
+    turning = turning_scores(scored, block_seconds=block_seconds)
+    rows = [(s, label, i, time, price, z) for s, i, time, price, shown in ticks for (label, _), z in zip(HORIZONS, shown, strict=True) if z is not None]
+    every = score_trades(spark.createDataFrame(rows, COLUMNS), block_seconds=block_seconds)
+    found = score_trades(turning, block_seconds=block_seconds)
+    assert turning.count() < len(rows) * 0.8
+    assert sorted(map(str, found.collect())) == sorted(map(str, every.collect())) and not every.isEmpty()
+
+
 def test_no_scores_no_trades(spark):
     assert score_trades(spark.createDataFrame([], COLUMNS)).count() == 0

@@ -9,7 +9,7 @@ from ticklens.functions.times import floor_time
 from ticklens.operators.moving import aligned_frames
 from ticklens.operators.passage import first_passage
 from ticklens.operators.scoring import zscore
-from ticklens.settings import SLIDE_SECONDS
+from ticklens.settings import HORIZONS, SLIDE_SECONDS
 
 OUTER_BAND = 3
 
@@ -30,6 +30,14 @@ def scored_on_all_horizons(rows: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def scored_side_by_side(rows: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``rows`` with ``scores``: the same scores as an array in the order of HORIZONS, NULL where there is none."""
+    found = [F.get("windows", F.lit(i)) for i in range(len(HORIZONS))]
+    scores = F.array(*[zscore(F.col("price"), w["avg_price"], w["std_price"]) for w in found])
+    boundary = floor_time("event_time", SLIDE_SECONDS * 1000)
+    return rows.withColumn("window_end", boundary).join(aligned_frames(ticks), ["symbol", "window_end"]).select(*rows.columns, scores.alias("scores"))
+
+
 def signal_outcomes(ticks: DataFrame, outer_band: int = OUTER_BAND) -> DataFrame:
     """Per symbol, horizon and band of z-scores: scored ticks, and how many saw a higher or a lower price first.
 

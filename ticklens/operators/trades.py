@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions.times import micros
-from ticklens.settings import MICROS_PER_SECOND
+from ticklens.settings import HORIZONS, MICROS_PER_SECOND
 
 #: A score this close to a level counts as having reached it.
 TOLERANCE = 1e-6
@@ -17,6 +17,33 @@ def _run_numbers(rows: DataFrame, within: Window, starts: Column) -> DataFrame:
     return rows.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int")).withColumn("run", F.sum("starts").over(within))
 
 
+def _side(z: Column) -> Column:
+    return F.when(z > TOLERANCE, 1).when(z < -TOLERANCE, -1).otherwise(0)
+
+
+def _block(block_seconds: int) -> Column:
+    return F.floor(micros("event_time") / F.lit(block_seconds * MICROS_PER_SECOND))
+
+
+def turning_scores(scored: DataFrame, threshold: float = 3.0, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Those scores that trades depend on, a row each: symbol, window, msg_offset, event_time, price, z.
+
+    ``scored`` has the scores of a tick side by side (``scores``, in the order of HORIZONS). A score matters if it is extreme or
+    if the tick before, within a block of time, wasn't on the same side of 0. So ticks are sorted once for all
+    horizons, and few rows are left to find the trades in.
+    """
+    in_block = Window.partitionBy("symbol", _block(block_seconds)).orderBy("event_time", "msg_offset")
+
+    def turning(i: int, label: str) -> Column:
+        z, before = F.get("scores", F.lit(i)), F.get("before", F.lit(i))
+        matters = (F.abs(z) >= threshold - TOLERANCE) | before.isNull() | (_side(z) != _side(before))
+        return F.when(z.isNotNull() & matters, F.struct(F.lit(label).alias("window"), z.alias("z")))
+
+    found = F.array_compact(F.array(*[turning(i, label) for i, (label, _) in enumerate(HORIZONS)]))
+    rows = scored.withColumn("before", F.lag("scores").over(in_block))
+    return rows.select("symbol", "msg_offset", "event_time", "price", F.inline(found))
+
+
 def score_trades(scores: DataFrame, threshold: float = 3.0, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """The trades of each symbol and horizon, from scored ticks: symbol, window, msg_offset, event_time, price, z.
 
@@ -29,13 +56,12 @@ def score_trades(scores: DataFrame, threshold: float = 3.0, block_seconds: int =
     blocks, so no task holds the history of a symbol.
     """
     z = F.col("z")
-    side = F.when(z > TOLERANCE, 1).when(z < -TOLERANCE, -1).otherwise(0)
     tick = F.struct("event_time", "msg_offset", "price")
     rows = scores.select(
         "symbol",
         "window",
-        F.floor(micros("event_time") / F.lit(block_seconds * MICROS_PER_SECOND)).alias("block"),
-        side.alias("side"),
+        _block(block_seconds).alias("block"),
+        _side(z).alias("side"),
         tick.alias("tick"),
         F.when(F.abs(z) >= threshold - TOLERANCE, tick).alias("extreme"),
     )

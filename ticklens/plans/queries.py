@@ -282,7 +282,8 @@ def zscore_backtest(spark: SparkSession, data_dir: str, threshold: float = 3.0)
     """Every trade that selling at scores of ``threshold`` and buying at its negative would have made."""
     valid = valid_ticks(spark, data_dir)
     rows = valid.select("msg_offset", "symbol", "event_time", "price")
-    return trades.score_trades(signals.scored_on_all_horizons(rows, valid), threshold)
+    scored = signals.scored_side_by_side(rows, valid)
+    return trades.score_trades(trades.turning_scores(scored, threshold), threshold)
 
 
 # --- stored documents ---------------------------------------------------------------------
